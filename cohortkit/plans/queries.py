@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions import parse_decimal, utc_day_number, utc_month
-from cohortkit.operators import cleaning, features, profiling, stats
+from cohortkit.functions import utc_day_number, utc_month
+from cohortkit.functions.text import canonical
+from cohortkit.operators import cleaning, corrections, dedupe, features, joins, profiling, quality, sketches, stats
 from cohortkit.plans import wellbeing as wb
 
 # ---------------------------------------------------------------- row-level steps
@@ -238,3 +239,242 @@ def top_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return stats.correlation_matrix(clean_responses(spark, root), wb.MEASURES, by=["gender"])
+
+
+# ---------------------------------------------------------------- duplicates and per-student picks
+
+
+def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One copy of each distinct raw row; re-sent rows differ in batch and arrival, so they stay."""
+    return dedupe.drop_exact_duplicates(wb.read_responses(spark, root))
+
+
+def latest_response_per_student(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's most recent clean answer: latest submission, then larger id, then earliest arrival."""
+    clean = clean_responses(spark, root).where(F.col("submitted_at").isNotNull())
+    return dedupe.pick_per_key(
+        clean,
+        ["student_id"],
+        [F.col("submitted_at"), F.col("response_id"), -F.unix_micros("received_at")],
+    )
+
+
+def student_first_last_change(spark: SparkSession, root: str) -> DataFrame:
+    """For students with two or more answers: first and last depression label and stress change."""
+    clean = (
+        clean_responses(spark, root)
+        .where(F.col("submitted_at").isNotNull())
+        .withColumn("stress_index", wb.stress_index())
+    )
+    picked = dedupe.first_and_last(
+        clean, "student_id", ["submitted_at", "response_id"], ["depression", "stress_index"], "response_id"
+    ).where(F.col("answers") >= 2)
+    gap = F.unix_micros("last.submitted_at") - F.unix_micros("first.submitted_at")
+    return picked.select(
+        "student_id",
+        "answers",
+        F.col("first.depression").alias("depression_first"),
+        F.col("last.depression").alias("depression_last"),
+        (F.col("last.stress_index") - F.col("first.stress_index")).alias("stress_change"),
+        F.floor(gap / F.lit(86_400_000_000)).cast("int").alias("days_between"),
+    )
+
+
+# ---------------------------------------------------------------- uploads and data quality
+
+
+def campus_wellbeing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per campus: rows received, clean rows, depression rate among clean rows, high-risk count.
+
+    Rows are summed per upload first, so the join with the upload table is
+    between two tables of one row per upload.
+    """
+    raw = wb.read_responses(spark, root)
+    flagged = raw.select("batch_id", wb.is_clean().alias("_clean"), wb.sleep_hours().alias("sleep_duration"), *[
+        c for c in ("depression", "academic_pressure", "work_pressure", "financial_stress", "study_satisfaction")
+    ])
+    risky = F.col("_clean") & cleaning.all_rules(
+        [("stress_index", wb.stress_index() > 0.7)] + wb.risk_rules()[1:]
+    )
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(F.col("_clean")).alias("clean"),
+        F.count_if(F.col("_clean") & (F.col("depression") == 1)).alias("depressed"),
+        F.count_if(risky).alias("high_risk"),
+    )
+    batches = wb.read_batches(spark, root).where(F.col("status") != "retry").select("batch_id", "campus_code")
+    return (
+        per_batch.join(batches, "batch_id")
+        .groupBy("campus_code")
+        .agg(
+            F.sum("received").alias("received"),
+            F.sum("clean").alias("clean"),
+            F.sum("depressed").alias("_depressed"),
+            F.sum("high_risk").alias("high_risk"),
+        )
+        .select(
+            "campus_code",
+            "received",
+            "clean",
+            F.try_divide(F.col("_depressed"), F.col("clean")).cast("double").alias("depression_rate"),
+            "high_risk",
+        )
+    )
+
+
+def batch_file_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: rows received against declared, repeats inside the file, re-sent files."""
+    return quality.validate_batches(wb.read_batches(spark, root), wb.read_responses(spark, root))
+
+
+def timestamp_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose submission time is missing, outside the survey period or after arrival."""
+    raw = wb.read_responses(spark, root)
+    sub = F.unix_micros("submitted_at")
+    anomaly = quality.first_anomaly(
+        [
+            ("missing", F.col("submitted_at").isNull()),
+            ("before_period", sub < wb.period_start_micros()),
+            ("after_period", sub >= wb.period_end_micros()),
+            ("after_arrival", F.col("submitted_at") > F.col("received_at")),
+        ]
+    )
+    return raw.select("response_id", "batch_id", "submitted_at", "received_at", anomaly.alias("anomaly")).where(
+        F.col("anomaly").isNotNull()
+    )
+
+
+def text_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored gender, city and degree answers with their canonical form and variant count."""
+    return quality.text_variants(wb.read_responses(spark, root), ["gender", "city", "degree"])
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def zone_depression_by_normalized_city(spark: SparkSession, root: str) -> DataFrame:
+    """Depression by zone, state and matched canonical city, with subtotals.
+
+    Clean rows are first reduced to one row per stored city answer; matching
+    to the canonical list and the rollup then run on that small table.
+    """
+    per_answer = clean_responses(spark, root).groupBy("city").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(F.col("depression") == 1).alias("depressed")
+    )
+    regions = wb.read_city_regions(spark, root).select(
+        canonical(F.col("city")).alias("_key"),
+        F.col("city").alias("canonical_city"),
+        "state",
+        "zone",
+    )
+    matched = per_answer.withColumn("_key", canonical(F.col("city"))).join(
+        joins.broadcast_if_small(regions), "_key", "left"
+    )
+    rolled = matched.rollup("zone", "state", "canonical_city").agg(
+        F.sum("responses").alias("responses"),
+        F.sum("depressed").alias("depressed"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = (
+        F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").when(F.col("_gid") == 3, "zone").otherwise("all")
+    )
+    return rolled.select(
+        level.alias("level"),
+        "zone",
+        "state",
+        F.col("canonical_city").alias("city"),
+        F.col("responses").cast("bigint").alias("responses"),
+        F.col("depressed").cast("bigint").alias("depressed"),
+        (F.col("depressed") / F.col("responses")).alias("rate"),
+    )
+
+
+def degree_level_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Depression rate and mean stress index by programme level and field.
+
+    Clean rows are summed per stored degree first; the lookup join runs on
+    that table of one row per degree answer.
+    """
+    per_degree = (
+        clean_responses(spark, root)
+        .withColumn("stress_index", wb.stress_index())
+        .groupBy("degree")
+        .agg(
+            F.count(F.lit(1)).alias("responses"),
+            F.count_if(F.col("depression") == 1).alias("depressed"),
+            F.sum("stress_index").alias("stress_sum"),
+        )
+    )
+    levels = joins.broadcast_if_small(wb.read_degree_levels(spark, root).select("degree", "level", "field"))
+    return (
+        per_degree.join(levels, "degree", "left")
+        .groupBy("level", "field")
+        .agg(F.sum("responses").alias("responses"), F.sum("depressed").alias("_d"), F.sum("stress_sum").alias("_s"))
+        .select(
+            "level",
+            "field",
+            F.col("responses").cast("bigint").alias("responses"),
+            (F.col("_d") / F.col("responses")).alias("rate"),
+            (F.col("_s") / F.col("responses")).alias("avg_stress_index"),
+        )
+    )
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def corrected_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per response (its earliest arrival) with the winning corrections applied."""
+    base = dedupe.pick_per_key(wb.read_responses(spark, root), ["response_id"], [F.col("received_at")], largest=False)
+    return corrections.apply_corrections(base, wb.read_corrections(spark, root), wb.CORRECTABLE)
+
+
+def corrected_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Depression by city and degree over the clean rows of the corrected responses."""
+    clean = wb.clean(corrected_responses(spark, root))
+    return stats.grouped_mean_sd(
+        clean, ["city", "degree"], [("depression", "avg_depression", "stddev_depression")], count_as="responses"
+    ).select("city", "degree", "responses", "avg_depression", "stddev_depression")
+
+
+def correction_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.correction_conflicts(wb.read_corrections(spark, root))
+
+
+def orphan_corrections(spark: SparkSession, root: str) -> DataFrame:
+    orphans = corrections.orphan_corrections(wb.read_corrections(spark, root), wb.read_responses(spark, root))
+    return orphans.select("correction_id", "response_id", "field_name", "new_value", "corrected_at")
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-NULL values per raw column, estimated (exact for small counts)."""
+    return sketches.approx_distinct(wb.read_responses(spark, root))
+
+
+def approx_top_values(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy hitters of every raw text column, NULL excluded."""
+    raw = wb.read_responses(spark, root)
+    text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+    return sketches.heavy_hitters(raw, text, k=5)
+
+
+def approx_quantiles_by_sleep(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of grade average and stress index per sleep category."""
+    def quartiles(prefix: str) -> list[tuple[float, str]]:
+        return [(0.25, f"{prefix}_q1"), (0.5, f"{prefix}_median"), (0.75, f"{prefix}_q3")]
+
+    return sketches.grouped_quantiles(
+        _clean_features(spark, root), ["sleep_category"], [("cgpa", quartiles("cgpa")), ("stress_index", quartiles("stress"))]
+    )
+
+
+def approx_median_stress_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Exact clean-row count and approximate median stress index per stored city."""
+    clean = clean_responses(spark, root).withColumn("stress_index", wb.stress_index())
+    return clean.groupBy("city").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.percentile_approx("stress_index", 0.5, 10_000).alias("median_stress"),
+    )

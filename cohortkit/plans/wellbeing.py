@@ -88,6 +88,32 @@ def read_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RESPONSES).select(*COLUMNS)
 
 
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, BATCHES)
+
+
+def read_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CORRECTIONS)
+
+
+def read_city_regions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CITY_REGIONS)
+
+
+def read_degree_levels(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, DEGREE_LEVELS)
+
+
+def period_start_micros() -> Column:
+    """First instant of the survey period (UTC midnight of its first day), in microseconds."""
+    return F.unix_micros(F.timestamp_micros(F.unix_date(F.lit(PERIOD_START).cast("date")) * F.lit(86_400_000_000)))
+
+
+def period_end_micros() -> Column:
+    """First instant after the survey period (UTC midnight after its last day), in microseconds."""
+    return (F.unix_date(F.lit(PERIOD_END).cast("date")) + 1) * F.lit(86_400_000_000)
+
+
 def sleep_hours(df_or_col: Column | None = None) -> Column:
     """Sleep hours read from the typed ``sleep_duration`` text, NULL when unreadable."""
     return parse_decimal(F.col("sleep_duration") if df_or_col is None else df_or_col)
