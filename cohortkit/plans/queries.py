@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from cohortkit.functions import utc_day_number, utc_month
 from cohortkit.functions.text import canonical
 from cohortkit.operators import cleaning, corrections, dedupe, features, joins, profiling, quality, sketches, stats
+from cohortkit.plans import jobs
 from cohortkit.plans import wellbeing as wb
+from cohortkit.runtime import new_output_root
+from cohortkit.sources import table_path, write_table
 
 # ---------------------------------------------------------------- row-level steps
 
@@ -478,3 +481,109 @@ def approx_median_stress_by_city(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.percentile_approx("stress_index", 0.5, 10_000).alias("median_stress"),
     )
+
+
+# ---------------------------------------------------------------- jobs that write tables
+#
+# These run a stage or a side job into a fresh folder under the session's
+# shared checkpoint folder and return what they wrote, read back.
+
+
+def _raw_declared(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(root, wb.RESPONSES))
+
+
+def ingest_clean_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest stage: the processed table it writes, read back."""
+    out = new_output_root(spark, "ingest")
+    return spark.read.parquet(jobs.ingest_clean_job(spark, _raw_declared(spark, root), out))
+
+
+def feature_engineering_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feature stage on a freshly ingested processed table: the feature table, read back."""
+    out = new_output_root(spark, "features")
+    processed = jobs.ingest_clean_job(spark, _raw_declared(spark, root), out, profile=False)
+    return spark.read.parquet(jobs.feature_engineering_job(spark, processed, out))
+
+
+def analysis_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Report stage on a freshly built feature table: rows of each of the eight written reports."""
+    out = new_output_root(spark, "reports")
+    processed = jobs.ingest_clean_job(spark, _raw_declared(spark, root), out, profile=False)
+    feature_path = jobs.feature_engineering_job(spark, processed, out)
+    return jobs.analysis_reports_job(spark, feature_path, out)
+
+
+def wellbeing_end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
+    """All three stages from raw responses to the ten written outputs, with their row counts."""
+    return jobs.run_pipeline(spark, root, new_output_root(spark, "pipeline"))
+
+
+def parquet_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table written twice in replace mode as Snappy Parquet, then read back."""
+    raw = wb.read_responses(spark, root)
+    path = new_output_root(spark, "roundtrip")
+    write_table(raw, path)
+    write_table(raw, path)
+    return spark.read.parquet(path)
+
+
+def partitioned_feature_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table written with one folder per (city, age group); rows per partition, read back.
+
+    Partition values are read back as text with the declared schema. Spark
+    stores an empty partition value as its default-partition marker and
+    reads it as NULL; clean rows never have a NULL city, so NULL maps back to ''.
+    """
+    table = jobs.features_for_sink(spark, root)
+    path = new_output_root(spark, "partitioned")
+    jobs.partitioned_sink(table, path, ["city", "age_group"])
+    back = jobs.read_partitioned(spark, path, table.schema)
+    return back.groupBy(F.coalesce(F.col("city"), F.lit("")).alias("city"), "age_group").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows with their first failing rule, written beside the clean rows; read back."""
+    raw = wb.read_responses(spark, root)
+    quarantine, _ = jobs.quarantine_job(spark, raw, quarantine_reasons(spark, root), new_output_root(spark, "quarantine"))
+    return spark.read.parquet(quarantine)
+
+
+def timestamp_anomaly_table(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamp anomalies written to a side table, read back."""
+    path = write_table(timestamp_anomalies(spark, root), new_output_root(spark, "timestamp_anomalies"))
+    return spark.read.parquet(path)
+
+
+def batch_validation_table(spark: SparkSession, root: str) -> DataFrame:
+    """Upload validation written as a table, plus the failing uploads as a report; the table read back."""
+    out = new_output_root(spark, "batch_validation")
+    path = write_table(batch_file_validation(spark, root), f"{out}/validation")
+    write_table(spark.read.parquet(path).where(~F.col("count_ok")), f"{out}/count_mismatches")
+    return spark.read.parquet(path)
+
+
+def apply_corrections_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected responses written as a table with unmatched corrections reported beside it; read back."""
+    out = new_output_root(spark, "corrections")
+    path = write_table(corrected_responses(spark, root), f"{out}/corrected")
+    write_table(orphan_corrections(spark, root), f"{out}/unmatched")
+    return spark.read.parquet(path).select(*wb.COLUMNS)
+
+
+def incremental_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads loaded in two rounds (those finished by the median upload time, then the rest).
+
+    The second round skips the uploads in the ledger and the responses
+    already loaded; the final table is the same as loading every upload
+    one at a time.
+    """
+    raw = wb.read_responses(spark, root)
+    batches = wb.read_batches(spark, root)
+    table_root = new_output_root(spark, "incremental")
+    cut = batches.agg(F.percentile_approx("uploaded_at", 0.5)).collect()[0][0]
+    jobs.incremental_ingest(spark, raw, batches, table_root, until=cut)
+    jobs.incremental_ingest(spark, raw, batches, table_root)
+    return jobs.loaded_table(spark, table_root).select(*wb.COLUMNS)
