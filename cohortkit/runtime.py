@@ -7,18 +7,25 @@ executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). A
+    single-machine session without one gets a fresh folder of its own, which
+    is then its checkpoint folder for the rest of the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
