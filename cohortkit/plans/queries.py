@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import utc_day_number, utc_month
 from cohortkit.functions.text import canonical
-from cohortkit.operators import cleaning, corrections, dedupe, features, joins, profiling, quality, sketches, stats
+from cohortkit.operators import cleaning, corrections, dedupe, features, joins, models, profiling, quality, sketches, stats
 from cohortkit.plans import jobs
 from cohortkit.plans import wellbeing as wb
 from cohortkit.runtime import new_output_root
@@ -587,3 +587,63 @@ def incremental_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     jobs.incremental_ingest(spark, raw, batches, table_root, until=cut)
     jobs.incremental_ingest(spark, raw, batches, table_root)
     return jobs.loaded_table(spark, table_root).select(*wb.COLUMNS)
+
+
+# ---------------------------------------------------------------- models
+
+CLASSIFIER_NUMERIC = [
+    "age", "academic_pressure", "work_pressure", "cgpa", "study_satisfaction", "job_satisfaction",
+    "sleep_duration", "work_study_hours", "financial_stress",
+]
+CLASSIFIER_TEXT = ["gender", "city", "profession", "degree", "dietary_habits", "suicidal_thoughts", "family_history"]
+SEGMENT_FEATURES = ["academic_pressure", "work_pressure", "financial_stress", "sleep_duration", "cgpa"]
+
+
+def one_hot_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready matrix of the clean table: scaled measures plus gender and city indicator vectors."""
+    scaled = features.min_max_scale(clean_responses(spark, root), wb.MEASURES)
+    numeric = [f"{c}_normalized" for c in wb.MEASURES]
+    filled = scaled.fillna(0.0, subset=numeric)
+    matrix = models.feature_matrix(filled, numeric, wb.ENCODED)
+    return matrix.select("response_id", "batch_id", *numeric, "gender_vector", "city_vector", "features")
+
+
+def depression_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression on clean answers; held-out responses (id divisible by 5) scored.
+
+    One row per response id (copies are identical answers). The model and the
+    held-out scores are written under a fresh output folder.
+    """
+    clean = clean_responses(spark, root)
+    one_each = dedupe.pick_per_key(clean, ["response_id"], [F.col("received_at")], largest=False)
+    prepared = one_each.select(
+        "response_id",
+        "depression",
+        *CLASSIFIER_NUMERIC,
+        *[F.lower(F.trim(F.col(c))).alias(c) for c in CLASSIFIER_TEXT],
+    )
+    held_out = F.pmod(F.col("response_id"), F.lit(5)) == 0
+    model = models.train_classifier(prepared.where(~held_out), "depression", CLASSIFIER_NUMERIC, CLASSIFIER_TEXT)
+    out = new_output_root(spark, "classifier")
+    model.write().overwrite().save(f"{out}/model")
+    scores = models.score(model, prepared.where(held_out), ["response_id", "depression"])
+    path = write_table(scores, f"{out}/held_out_scores")
+    return spark.read.parquet(path)
+
+
+def respondent_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Four k-means segments of clean respondents on scaled pressures, sleep and grades.
+
+    Constant measures contribute 0. The result is a fixed point: each
+    centroid is the mean of the rows nearest to it.
+    """
+    scaled = features.min_max_scale(clean_responses(spark, root), SEGMENT_FEATURES)
+    points = scaled.select(*[F.coalesce(F.col(f"{c}_normalized"), F.lit(0.0)).alias(c) for c in SEGMENT_FEATURES])
+    points = points.persist()
+    try:
+        segments = models.kmeans_fixed_point(points, SEGMENT_FEATURES, k=4)
+    finally:
+        points.unpersist()
+    rows = [(j, size, *center) for j, size, center in segments]
+    schema = "segment int, size bigint, " + ", ".join(f"c_{c} double" for c in SEGMENT_FEATURES)
+    return spark.createDataFrame(rows, schema)
