@@ -17,25 +17,36 @@ from cohortkit.functions import quoted
 
 
 def _exact_key(name: str, data_type: T.DataType):
+    """A value the distinct-count sketches accept (int, bigint or text), equal exactly when values are equal."""
     c = quoted(name)
-    if isinstance(data_type, (T.TimestampType,)):
-        return F.unix_micros(c).cast("string")
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
+        return c
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         # -0.0 and 0.0 are one value; every NaN is one value.
         return F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
     return c.cast("string")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct non-NULL values per column: a HyperLogLog estimate, made exact for small counts.
+def approx_distinct(
+    df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 16, exact_below: int = 2000
+) -> DataFrame:
+    """Distinct non-NULL values per column: a HyperLogLog sketch estimate, made exact for small counts.
 
-    One pass estimates every column; columns estimated at or below
-    ``exact_below`` are then counted exactly in a second pass (their
-    distinct values are few, so that pass shuffles little). Returns
+    One pass builds a DataSketches HLL sketch per column (standard error
+    about 0.4% at ``lg_config_k=16``); the sketches merge map-side and their
+    size does not grow with the data. Columns estimated at or below
+    ``exact_below`` are then counted exactly in a second pass, which
+    shuffles at most a few thousand distinct values per column. Returns
     ``(column_name, estimate)`` in column order.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    est_row = df.agg(*[F.approx_count_distinct(_exact_key(f.name, f.dataType), rsd).alias(f"e{i}") for i, f in enumerate(fields)]).collect()[0]
+    sketch = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(_exact_key(f.name, f.dataType), lg_config_k)).alias(f"e{i}")
+        for i, f in enumerate(fields)
+    ]
+    est_row = df.agg(*sketch).collect()[0]
     estimates = {f.name: float(est_row[f"e{i}"]) for i, f in enumerate(fields)}
     small = [(i, f) for i, f in enumerate(fields) if estimates[f.name] <= exact_below]
     spark = df.sparkSession
@@ -45,7 +56,14 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: fl
     if not small:
         return listed.orderBy("idx").drop("idx")
     keyed = df.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("idx"), _exact_key(f.name, f.dataType).alias("key")) for i, f in small]))
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("idx"), _exact_key(f.name, f.dataType).cast("string").alias("key"))
+                    for i, f in small
+                ]
+            )
+        )
     ).where(F.col("key").isNotNull())
     exact = keyed.select("idx", "key").distinct().groupBy("idx").agg(F.count(F.lit(1)).cast("double").alias("exact"))
     return (

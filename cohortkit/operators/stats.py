@@ -184,3 +184,48 @@ def rollup_rates(
         hits_as,
         (F.col(hits_as) / F.col(count_as)).alias(rate_as),
     )
+
+
+def grouping_sets_stats(
+    df: DataFrame,
+    sets: Sequence[Sequence[str]],
+    aggs: Sequence[Column],
+) -> DataFrame:
+    """One aggregate over several groupings at once (a single scan of ``df``).
+
+    Returns every key column (NULL where a set does not group by it), the
+    aggregates and ``_set``: the index of the grouping in ``sets``. Use
+    ``select_set`` to take one grouping back out.
+    """
+    keys: list[str] = []
+    for s in sets:
+        for k in s:
+            if k not in keys:
+                keys.append(k)
+    grouped = df.groupingSets([[quoted(k) for k in s] for s in sets], *[quoted(k) for k in keys]).agg(
+        *aggs, F.grouping_id().alias("_gid")
+    )
+    which = None
+    for i, s in enumerate(sets):
+        gid = sum(1 << (len(keys) - 1 - keys.index(k)) for k in keys if k not in s)
+        which = F.when(F.col("_gid") == gid, i) if which is None else which.when(F.col("_gid") == gid, i)
+    return grouped.withColumn("_set", which).drop("_gid")
+
+
+def select_set(grouped: DataFrame, index: int, keys: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+    """Rows of one grouping from ``grouping_sets_stats``: its keys and the chosen columns."""
+    return grouped.where(F.col("_set") == index).select(*[quoted(k) for k in keys], *columns)
+
+
+def top_from_matrix(matrix: DataFrame, target: str, columns: Sequence[str], k: int) -> DataFrame:
+    """Top-``k`` correlations with ``target`` taken from a correlation matrix (upper triangle) frame."""
+    others = [c for c in columns if c != target]
+    position = None
+    for n, c in enumerate(others):
+        position = F.when(F.col("column1") == c, n + 1) if position is None else position.when(F.col("column1") == c, n + 1)
+    pairs = matrix.where((F.col("column1") != F.col("column2")) & ((F.col("column1") == target) | (F.col("column2") == target)))
+    candidates = pairs.select(
+        F.when(F.col("column1") == target, F.col("column2")).otherwise(F.col("column1")).alias("column1"),
+        F.col("correlation"),
+    ).select("column1", position.alias("position"), "correlation")
+    return top_by_magnitude(candidates, k)

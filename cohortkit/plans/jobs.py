@@ -141,21 +141,67 @@ def reports(feature_table: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# The four groupings of the grouped reports, computed in one aggregate.
+REPORT_GROUPINGS = [["age_group", "profession"], ["sleep_category"], ["city", "degree"], ["age_group", "gender"]]
+
+
+def _grouped_report_stats(feature_table: DataFrame) -> DataFrame:
+    return stats.grouping_sets_stats(
+        feature_table,
+        REPORT_GROUPINGS,
+        [
+            F.avg("depression").alias("avg_depression"),
+            F.stddev_samp("depression").alias("stddev_depression"),
+            F.avg("cgpa").alias("avg_cgpa"),
+            F.stddev_samp("cgpa").alias("stddev_cgpa"),
+            F.avg("stress_index").alias("avg_stress_index"),
+            F.stddev_samp("stress_index").alias("stddev_stress_index"),
+            F.avg("academic_pressure").alias("avg_academic_pressure"),
+            F.avg("work_pressure").alias("avg_work_pressure"),
+        ],
+    )
+
+
 def analysis_reports_job(spark: SparkSession, feature_path: str, output_root: str) -> DataFrame:
     """Write the eight reports under ``output_root`` and return ``(output_name, rows)`` of what was written.
 
-    The feature table is read with only the columns the reports use, so the
-    indicator columns are never scanned.
+    Three scans of the feature table serve all eight reports: one
+    grouping-sets aggregate for the five grouped reports, one aggregate for
+    the correlation matrix (the top correlations are taken from the written
+    matrix) and one filter for the high-risk list. The feature table is read
+    with only the columns the reports use, so indicator columns are never read.
     """
     needed = sorted(set(HIGH_RISK_COLUMNS + ["sleep_category", "age_group"]))
     feature_table = spark.read.parquet(feature_path).select(*needed)
-    frames = reports(feature_table)
-    outputs = []
-    for name, relative in REPORTS:
-        path = os.path.join(output_root, relative)
-        write_table(frames[name], path)
-        outputs.append((name, path))
-    return row_counts(spark, outputs)
+    work = os.path.join(output_root, "_work")
+
+    grouped_path = write_table(_grouped_report_stats(feature_table), os.path.join(work, "grouped"))
+    grouped = spark.read.parquet(grouped_path)
+    col = F.col
+    frames = {
+        "depression_by_demographics": stats.select_set(
+            grouped, 0, ["age_group", "profession"], [col("avg_depression"), col("stddev_depression")]
+        ),
+        "academic_performance": stats.select_set(grouped, 1, ["sleep_category"], [col("avg_cgpa"), col("stddev_cgpa")]),
+        "city_degree_stats": stats.select_set(
+            grouped, 2, ["city", "degree"], [col("avg_depression"), col("stddev_depression")]
+        ),
+        "demographic_stress": stats.select_set(
+            grouped, 3, ["age_group", "gender"], [col("avg_stress_index"), col("stddev_stress_index")]
+        ),
+        "sleep_performance": stats.select_set(
+            grouped, 1, ["sleep_category"], [col("avg_academic_pressure"), col("avg_work_pressure"), col("avg_cgpa")]
+        ),
+    }
+    outputs = {name: os.path.join(output_root, relative) for name, relative in REPORTS}
+    write_table(stats.correlation_matrix(feature_table, wb.MEASURES), outputs["correlation_matrix"])
+    matrix = spark.read.parquet(outputs["correlation_matrix"])
+    frames["depression_correlations"] = stats.top_from_matrix(matrix, wb.TARGET, wb.MEASURES, k=5)
+    frames["high_risk_students"] = cleaning.select_cohort(feature_table, wb.risk_rules()).select(*HIGH_RISK_COLUMNS)
+    for name, _ in REPORTS:
+        if name != "correlation_matrix":
+            write_table(frames[name], outputs[name])
+    return row_counts(spark, [(name, outputs[name]) for name, _ in REPORTS])
 
 
 # ---------------------------------------------------------------- the whole run
