@@ -21,13 +21,18 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
 }
+# Writing: NULL as an empty unquoted field, '' as a quoted empty field.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# Reading: Spark turns any field equal to ``nullValue`` into NULL, quoted or
+# not. The parser hands an empty unquoted field over as ``nullValue`` and a
+# quoted empty field as '', so a marker that never occurs in text keeps the
+# two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def table_path(root: str, name: str) -> str:
@@ -71,7 +76,7 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     With a schema there is no inference scan and a malformed line fails the
     read; without one the types are inferred (one extra pass over the files).
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", "false")
     else:
@@ -81,7 +86,7 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Write headered UTF-8 CSV that ``read_csv`` reads back unchanged."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
