@@ -59,9 +59,13 @@ def first_anomaly(checks: Sequence[tuple[str, Column]]) -> Column:
 def text_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stored values of text columns with their canonical form and how many variants share it.
 
-    Values are counted first; the canonical form is computed once per
-    distinct stored value. Returns ``(column_name, value, canonical, rows, variants)``.
+    Values are counted first (one scan, combined map-side); the canonical
+    form is then computed once per distinct stored value, and the variant
+    count is a window over those few rows. Returns
+    ``(column_name, value, canonical, rows, variants)``.
     """
+    from pyspark.sql import Window
+
     entries = [F.struct(F.lit(c).alias("column_name"), quoted(c).alias("value")) for c in columns]
     counted = (
         df.select(F.inline(F.array(*entries)))
@@ -70,7 +74,7 @@ def text_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("canonical", canonical(F.col("value")))
     )
-    variants = counted.groupBy("column_name", "canonical").agg(F.count(F.lit(1)).alias("variants"))
-    return counted.join(variants, ["column_name", "canonical"]).select(
-        "column_name", "value", "canonical", "rows", "variants"
+    same_form = Window.partitionBy("column_name", "canonical")
+    return counted.select(
+        "column_name", "value", "canonical", "rows", F.count(F.lit(1)).over(same_form).alias("variants")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions import assign_bands, parse_decimal, weighted_sum
+from cohortkit.functions.expressions import DECIMAL_PATTERN
 from cohortkit.operators import cleaning, features
 from cohortkit.sources import read_table
 
@@ -144,7 +145,13 @@ def answers_complete() -> Column:
 
 
 def sleep_valid(hours: Column | None = None) -> Column:
-    return cleaning.in_range(sleep_hours() if hours is None else hours, *SLEEP_RANGE)
+    """Sleep hours readable and in (0, 24]; the text pattern is tested once per row."""
+    if hours is not None:
+        return cleaning.in_range(hours, *SLEEP_RANGE)
+    text = F.col("sleep_duration")
+    value = F.trim(text).try_cast("double")
+    low, high = SLEEP_RANGE
+    return F.when(text.rlike(DECIMAL_PATTERN), (value > F.lit(low)) & (value <= F.lit(high))).otherwise(F.lit(False))
 
 
 def is_clean() -> Column:
