@@ -316,6 +316,51 @@ STREAM_DAILY_CITY_DEPRESSION_SQL = _with_clean(
     f"FROM clean WHERE submitted_at IS NOT NULL AND epoch_us(received_at) - epoch_us(submitted_at) <= 604800000000 GROUP BY 1, 2"
 )
 
+
+RAW_ROWS_SQL = "SELECT * FROM survey_responses"
+
+PARTITIONED_FEATURE_SINK_SQL = _with_clean(f"SELECT city, {AGE_GROUP} AS age_group, count(*) AS rows FROM clean GROUP BY 1, 2")
+
+STREAM_DEDUPE_RESPONSES_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY received_at, batch_id) AS rn "
+    "FROM survey_responses) WHERE rn = 1"
+)
+
+STREAM_HIGH_RISK_ALERTS_SQL = _with_clean(
+    f"SELECT response_id, student_id, batch_id, received_at, s AS stress_index, sleep_duration, study_satisfaction, financial_stress "
+    f"FROM (SELECT *, {STRESS} AS s, row_number() OVER (PARTITION BY response_id ORDER BY received_at, batch_id) AS rn "
+    f"FROM clean WHERE {HIGH_RISK}) WHERE rn = 1"
+)
+
+STREAM_STUDENT_LATEST_UPSERT_SQL = (
+    f"SELECT student_id, response_id, submitted_at, depression, sleep_duration, financial_stress "
+    f"FROM ({LATEST_RESPONSE_PER_STUDENT_SQL})"
+)
+
+INCREMENTAL_BATCH_INGEST_SQL = _with_clean(
+    "SELECT * EXCLUDE (rn, uploaded_at) FROM (SELECT c.*, b.uploaded_at, row_number() OVER (PARTITION BY c.response_id "
+    "ORDER BY b.uploaded_at, c.batch_id, c.received_at) AS rn FROM clean c JOIN survey_batches b ON c.batch_id = b.batch_id) "
+    "WHERE rn = 1"
+)
+
+_CANONICAL = "lower(trim(nfc_normalize({})))"
+
+TEXT_VARIANT_REPORT_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows FROM survey_responses WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in ("gender", "city", "degree")
+    ) + f"), k AS (SELECT *, {_CANONICAL.format('value')} AS canonical FROM v) "
+    "SELECT column_name, value, canonical, rows, count(*) OVER (PARTITION BY column_name, canonical) AS variants FROM k"
+)
+
+ZONE_DEPRESSION_BY_NORMALIZED_CITY_SQL = _with_clean(
+    f", m AS (SELECT r.zone, r.state, r.city AS canonical_city, c.depression FROM clean c LEFT JOIN city_regions r "
+    f"ON {_CANONICAL.format('c.city')} = {_CANONICAL.format('r.city')}) "
+    "SELECT CASE grouping(zone, state, canonical_city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'zone' ELSE 'all' END "
+    "AS level, zone, state, canonical_city AS city, count(*) AS responses, count(*) FILTER (WHERE depression = 1) AS depressed, "
+    "(count(*) FILTER (WHERE depression = 1))::DOUBLE / count(*) AS rate FROM m GROUP BY ROLLUP (zone, state, canonical_city)"
+)
+
 # Query name -> reference SQL.
 REFERENCE = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -361,4 +406,14 @@ REFERENCE = {
     "stream_late_arrivals": STREAM_LATE_ARRIVALS_SQL,
     "stream_city_degree_running_stats": STREAM_CITY_DEGREE_RUNNING_STATS_SQL,
     "stream_daily_city_depression": STREAM_DAILY_CITY_DEPRESSION_SQL,
+    "parquet_sink_roundtrip": RAW_ROWS_SQL,
+    "csv_ingest_with_schema": RAW_ROWS_SQL,
+    "stream_csv_folder_ingest": RAW_ROWS_SQL,
+    "partitioned_feature_sink": PARTITIONED_FEATURE_SINK_SQL,
+    "stream_dedupe_responses": STREAM_DEDUPE_RESPONSES_SQL,
+    "stream_high_risk_alerts": STREAM_HIGH_RISK_ALERTS_SQL,
+    "stream_student_latest_upsert": STREAM_STUDENT_LATEST_UPSERT_SQL,
+    "incremental_batch_ingest": INCREMENTAL_BATCH_INGEST_SQL,
+    "text_variant_report": TEXT_VARIANT_REPORT_SQL,
+    "zone_depression_by_normalized_city": ZONE_DEPRESSION_BY_NORMALIZED_CITY_SQL,
 }

@@ -13,8 +13,8 @@ from tests.conftest import duck_for
 FUNCTIONS = {
     "stream_clean_ingest": queries.clean_responses,
 }
-# Queries run through the streaming engine are compared in their own tests.
-STREAMED = {"stream_late_arrivals", "stream_city_degree_running_stats", "stream_daily_city_depression"}
+# Queries whose input is first staged as upload files are compared where the staging lives.
+STAGED = {"csv_ingest_with_schema"} | {n for n in REFERENCE if n.startswith("stream_") and n != "stream_clean_ingest"}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def duck(sf001):
     return duck_for(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in REFERENCE if n not in STREAMED))
+@pytest.mark.parametrize("name", sorted(n for n in REFERENCE if n not in STAGED))
 def test_query_matches_reference_sql(spark, sf001, duck, name):
     fn = FUNCTIONS.get(name) or getattr(queries, name)
     actual = spark_rows(fn(spark, sf001))
@@ -30,7 +30,20 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", ["high_risk_cohort", "correlation_matrix", "depression_rollup_city_degree", "missing_counts"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "high_risk_cohort",
+        "correlation_matrix",
+        "depression_rollup_city_degree",
+        "missing_counts",
+        "dedupe_exact_rows",
+        "latest_response_per_student",
+        "campus_wellbeing_summary",
+        "zone_depression_by_normalized_city",
+        "incremental_batch_ingest",
+    ],
+)
 def test_odd_tables_match_reference_sql(spark, odd, name):
     actual = spark_rows(getattr(queries, name)(spark, odd))
     expected = duck_for(odd).execute(REFERENCE[name]).fetchall()
