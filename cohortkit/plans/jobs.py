@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import cleaning, features, profiling, stats
+from cohortkit.operators import cleaning, profiling, stats
 from cohortkit.plans import wellbeing as wb
 from cohortkit.sources import table_path, write_table
 
