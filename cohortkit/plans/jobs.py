@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import cleaning, profiling, stats
@@ -75,20 +75,30 @@ def ingest_clean_job(spark: SparkSession, raw: DataFrame, output_root: str, prof
     """Clean raw questionnaire rows and write ``processed_data`` as Snappy Parquet.
 
     Drops rows with a missing answer, reads the sleep text as a number, keeps
-    hours in (0, 24]. Profiles (missing counts for raw and clean rows, top
-    values and numeric summary of the clean table) are written beside it
-    under ``profile/``; the last two read the written table, not the raw input.
+    hours in (0, 24]. Profiles are written beside it under ``profile/``: the
+    missing counts (raw and clean rows) and the numeric summary of the clean
+    rows are observed during the write itself, so they cost no extra scan;
+    the top values are counted from the written table.
     """
     processed = os.path.join(output_root, PROCESSED)
-    write_table(wb.clean(raw), processed)
-    if profile:
-        clean_table = spark.read.parquet(processed)
-        write_table(
-            profiling.missing_counts(raw, stages={"raw": F.lit(True), "clean": wb.is_clean()}),
-            os.path.join(output_root, "profile", "missing_counts"),
-        )
-        write_table(profiling.top_values(clean_table, k=5), os.path.join(output_root, "profile", "top_values"))
-        write_table(profiling.numeric_summary(clean_table), os.path.join(output_root, "profile", "numeric_summary"))
+    if not profile:
+        write_table(wb.clean(raw), processed)
+        return processed
+    missing_aggs, missing_frame = profiling.missing_count_metrics(
+        raw, stages={"raw": F.lit(True), "clean": wb.is_clean()}
+    )
+    raw_seen = Observation("raw_missing")
+    clean = wb.clean(raw.observe(raw_seen, *missing_aggs))
+    summary_aggs, summary_frame = profiling.numeric_summary_metrics(clean)
+    clean_seen = Observation("clean_summary")
+    write_table(clean.observe(clean_seen, *summary_aggs), processed)
+    write_table(missing_frame(spark, raw_seen.get), os.path.join(output_root, "profile", "missing_counts"))
+    write_table(summary_frame(spark, clean_seen.get), os.path.join(output_root, "profile", "numeric_summary"))
+    text_columns = [f.name for f in spark.read.parquet(processed).schema.fields if f.dataType.simpleString() == "string"]
+    write_table(
+        profiling.top_values(spark.read.parquet(processed).select(*text_columns), k=5),
+        os.path.join(output_root, "profile", "top_values"),
+    )
     return processed
 
 
@@ -242,13 +252,20 @@ def quarantine_job(spark: SparkSession, raw: DataFrame, rejected: DataFrame, out
     return quarantine, clean
 
 
-def partitioned_sink(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def partitioned_sink(
+    df: DataFrame, path: str, partition_by: list[str], files_per_partition: int = 8, spread_by: str | None = None
+) -> str:
     """Write ``df`` as Parquet with one folder per value combination of ``partition_by``.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files; readers filtering on those columns prune to their folders.
+    Rows are clustered by the partition columns plus a hash of ``spread_by``
+    (or of all columns) modulo ``files_per_partition``, so a partition value
+    holding a large share of the rows is written by that many tasks instead
+    of one, while each task still writes few files. Readers filtering on the
+    partition columns prune to their folders.
     """
-    clustered = df.repartition(*[F.col(c) for c in partition_by])
+    spread = F.col(spread_by) if spread_by else F.struct(*[F.col(c) for c in df.columns])
+    salt = F.pmod(F.xxhash64(spread), F.lit(files_per_partition))
+    clustered = df.repartition(*[F.col(c) for c in partition_by], salt)
     return write_table(clustered, path, partition_by=partition_by)
 
 

@@ -537,7 +537,7 @@ def partitioned_feature_sink(spark: SparkSession, root: str) -> DataFrame:
     """
     table = jobs.features_for_sink(spark, root)
     path = new_output_root(spark, "partitioned")
-    jobs.partitioned_sink(table, path, ["city", "age_group"])
+    jobs.partitioned_sink(table, path, ["city", "age_group"], spread_by="response_id")
     back = jobs.read_partitioned(spark, path, table.schema)
     return back.groupBy(F.coalesce(F.col("city"), F.lit("")).alias("city"), "age_group").agg(
         F.count(F.lit(1)).alias("rows")

@@ -125,3 +125,17 @@ def test_partitioned_sink_prunes_to_one_partition(spark, sf0001, tmp_path):
     assert "PartitionFilters: [" in plan and "Varanor" in plan.split("PartitionFilters: [")[1].split("]")[0]
     counts = queries.partitioned_feature_sink(spark, sf0001)
     assert counts.agg(F.sum("rows")).collect()[0][0] == table.count()
+
+
+def test_ingest_profiles_equal_direct_profiles(spark, sf0001, tmp_path):
+    from cohortkit.operators import profiling
+
+    raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(sf0001, wb.RESPONSES))
+    out = str(tmp_path / "ingest")
+    jobs.ingest_clean_job(spark, raw, out)
+    missing = spark.read.parquet(f"{out}/profile/missing_counts")
+    assert_same_rows(spark_rows(missing), spark_rows(queries.missing_counts(spark, sf0001)))
+    summary = spark.read.parquet(f"{out}/profile/numeric_summary")
+    assert_same_rows(spark_rows(summary), spark_rows(queries.numeric_summary(spark, sf0001)))
+    top = spark.read.parquet(f"{out}/profile/top_values")
+    assert_same_rows(spark_rows(top), spark_rows(profiling.top_values(queries.clean_responses(spark, sf0001))))
