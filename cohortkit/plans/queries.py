@@ -595,7 +595,9 @@ CLASSIFIER_NUMERIC = [
     "age", "academic_pressure", "work_pressure", "cgpa", "study_satisfaction", "job_satisfaction",
     "sleep_duration", "work_study_hours", "financial_stress",
 ]
-CLASSIFIER_TEXT = ["gender", "city", "profession", "degree", "dietary_habits", "suicidal_thoughts", "family_history"]
+# City and degree are left out: spread over hundreds of free-text spellings
+# they carry little signal and make the model overfit small training sets.
+CLASSIFIER_TEXT = ["gender", "profession", "dietary_habits", "suicidal_thoughts", "family_history"]
 SEGMENT_FEATURES = ["academic_pressure", "work_pressure", "financial_stress", "sleep_duration", "cgpa"]
 
 
