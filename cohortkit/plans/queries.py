@@ -649,3 +649,67 @@ def respondent_segments(spark: SparkSession, root: str) -> DataFrame:
     rows = [(j, size, *center) for j, size, center in segments]
     schema = "segment int, size bigint, " + ", ".join(f"c_{c} double" for c in SEGMENT_FEATURES)
     return spark.createDataFrame(rows, schema)
+
+
+# ---------------------------------------------------------------- further reports
+
+RATE_ANSWERS = ["gender", "profession", "dietary_habits", "suicidal_thoughts", "family_history"]
+
+
+def answer_depression_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Depression rate per value of each categorical answer, and its lift over the overall rate.
+
+    One scan: answers are unpivoted and counted per (answer, value), then a
+    window over those few rows per answer gives the overall rate.
+    """
+    from pyspark.sql import Window
+
+    clean = clean_responses(spark, root)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RATE_ANSWERS]
+    counts = (
+        clean.select(F.col("depression"), F.inline(F.array(*entries)))
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("responses"), F.count_if(F.col("depression") == 1).alias("depressed"))
+    )
+    per_answer = Window.partitionBy("column_name")
+    overall = F.sum("depressed").over(per_answer) / F.sum("responses").over(per_answer)
+    rate = F.col("depressed") / F.col("responses")
+    return counts.select(
+        "column_name", "value", "responses", "depressed", rate.alias("rate"), F.try_divide(rate, overall).alias("lift")
+    )
+
+
+def campus_rejection_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per campus, UTC arrival month and first failing rule, with the share of the month's rows.
+
+    Rows are reduced per (upload, month, reason) before the join with the
+    upload table, so the join runs on small pre-aggregates.
+    """
+    raw = wb.read_responses(spark, root)
+    hours = wb.sleep_hours()
+    reason = cleaning.first_failing_rule(
+        [
+            ("missing", wb.answers_complete()),
+            ("unreadable_sleep", hours.isNotNull()),
+            ("sleep_out_of_range", wb.sleep_valid(hours)),
+        ]
+    )
+    per_batch = raw.groupBy("batch_id", utc_month(F.col("received_at")).alias("month"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    batches = wb.read_batches(spark, root).select("batch_id", "campus_code")
+    per_campus = (
+        per_batch.join(batches, "batch_id")
+        .groupBy("campus_code", "month", "reason")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    from pyspark.sql import Window
+
+    month_total = F.sum("rows").over(Window.partitionBy("campus_code", "month"))
+    return per_campus.select(
+        "campus_code",
+        "month",
+        "reason",
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") / month_total).alias("share"),
+    ).where(F.col("reason").isNotNull())

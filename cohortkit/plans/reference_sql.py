@@ -361,6 +361,25 @@ ZONE_DEPRESSION_BY_NORMALIZED_CITY_SQL = _with_clean(
     "(count(*) FILTER (WHERE depression = 1))::DOUBLE / count(*) AS rate FROM m GROUP BY ROLLUP (zone, state, canonical_city)"
 )
 
+ANSWER_DEPRESSION_RATES_SQL = _with_clean(
+    ", c AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS responses, count(*) FILTER (WHERE depression = 1) AS depressed "
+        f"FROM clean GROUP BY {c}"
+        for c in ("gender", "profession", "dietary_habits", "suicidal_thoughts", "family_history")
+    ) + ") SELECT column_name, value, responses, depressed, depressed::DOUBLE / responses AS rate, "
+    "(depressed::DOUBLE / responses) / nullif(sum(depressed) OVER (PARTITION BY column_name)::DOUBLE / "
+    "sum(responses) OVER (PARTITION BY column_name), 0) AS lift FROM c"
+)
+
+CAMPUS_REJECTION_TREND_SQL = (
+    f"WITH r AS (SELECT batch_id, date_trunc('month', CAST(received_at AT TIME ZONE 'UTC' AS DATE))::DATE AS month, "
+    f"CASE WHEN NOT coalesce({COMPLETE}, false) THEN 'missing' WHEN ({HOURS}) IS NULL THEN 'unreadable_sleep' "
+    f"WHEN NOT coalesce({VALID_SLEEP}, false) THEN 'sleep_out_of_range' END AS reason FROM survey_responses), "
+    f"g AS (SELECT b.campus_code, r.month, r.reason, count(*) AS rows FROM r JOIN survey_batches b ON r.batch_id = b.batch_id "
+    f"GROUP BY 1, 2, 3) SELECT campus_code, month, reason, rows, rows::DOUBLE / sum(rows) OVER (PARTITION BY campus_code, month) "
+    f"AS share FROM g QUALIFY reason IS NOT NULL"
+)
+
 # Query name -> reference SQL.
 REFERENCE = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -416,4 +435,6 @@ REFERENCE = {
     "incremental_batch_ingest": INCREMENTAL_BATCH_INGEST_SQL,
     "text_variant_report": TEXT_VARIANT_REPORT_SQL,
     "zone_depression_by_normalized_city": ZONE_DEPRESSION_BY_NORMALIZED_CITY_SQL,
+    "answer_depression_rates": ANSWER_DEPRESSION_RATES_SQL,
+    "campus_rejection_trend": CAMPUS_REJECTION_TREND_SQL,
 }
