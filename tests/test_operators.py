@@ -230,3 +230,29 @@ def test_cleaning_does_not_depend_on_partitioning(spark, sf0001):
     a = wb.clean(raw).agg(F.count("*"), F.sum("sleep_duration")).collect()[0]
     b = wb.clean(raw.repartition(7, "city")).agg(F.count("*"), F.sum("sleep_duration")).collect()[0]
     assert a[0] == b[0] and math.isclose(a[1], b[1])
+
+
+def test_csv_without_schema_infers_types(spark, tmp_out):
+    from cohortkit.sources import read_csv, write_csv
+
+    df = spark.createDataFrame([(1, 2.5, "a b"), (2, None, "c")], "id int, x double, s string")
+    path = f"{tmp_out}/inferred"
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["int", "double", "string"]
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_with_schema_fails_on_malformed_lines(spark, tmp_out):
+    import os
+
+    from pyspark.errors import PySparkException
+
+    from cohortkit.sources import read_csv
+
+    path = os.path.join(tmp_out, "bad")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w") as fh:
+        fh.write("id,x\n1,2.0\nnot-a-number,3.0\n")
+    with pytest.raises(PySparkException):
+        read_csv(spark, path, T.StructType([T.StructField("id", T.IntegerType()), T.StructField("x", T.DoubleType())])).collect()
