@@ -246,6 +246,7 @@ def test_csv_without_schema_infers_types(spark, tmp_out):
 def test_csv_with_schema_fails_on_malformed_lines(spark, tmp_out):
     import os
 
+    from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
     from cohortkit.sources import read_csv
@@ -254,5 +255,5 @@ def test_csv_with_schema_fails_on_malformed_lines(spark, tmp_out):
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "w") as fh:
         fh.write("id,x\n1,2.0\nnot-a-number,3.0\n")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv(spark, path, T.StructType([T.StructField("id", T.IntegerType()), T.StructField("x", T.DoubleType())])).collect()
