@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import cleaning, profiling, stats
+from cohortkit.operators import cleaning, joins, profiling, stats
 from cohortkit.plans import wellbeing as wb
 from cohortkit.sources import table_path, write_table
 
@@ -328,7 +328,9 @@ def incremental_ingest(
     try:
         if pending.isEmpty():
             return None
-        rows = wb.clean(raw).join(pending, "batch_id")
+        # The pending list is one row per upload of this load; broadcasting it
+        # (after a size check) keeps a hot upload from becoming one join task.
+        rows = wb.clean(raw).join(joins.broadcast_if_small(pending), "batch_id")
         from cohortkit.operators import dedupe
 
         first = dedupe.pick_per_key(
