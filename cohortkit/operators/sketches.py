@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,8 +99,6 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], k: int = 5, support: fl
     counted = long.join(F.broadcast(candidates), ["column_name", "value"]).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("estimate")
     )
-    from pyspark.sql import Window
-
     order = Window.partitionBy("column_name").orderBy(F.col("estimate").desc(), F.col("value"))
     return counted.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import utc_day_number, utc_month
@@ -662,8 +662,6 @@ def answer_depression_rates(spark: SparkSession, root: str) -> DataFrame:
     One scan: answers are unpivoted and counted per (answer, value), then a
     window over those few rows per answer gives the overall rate.
     """
-    from pyspark.sql import Window
-
     clean = clean_responses(spark, root)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RATE_ANSWERS]
     counts = (
@@ -703,8 +701,6 @@ def campus_rejection_trend(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("campus_code", "month", "reason")
         .agg(F.sum("rows").alias("rows"))
     )
-    from pyspark.sql import Window
-
     month_total = F.sum("rows").over(Window.partitionBy("campus_code", "month"))
     return per_campus.select(
         "campus_code",
