@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -628,7 +629,9 @@ def depression_classifier(spark: SparkSession, root: str) -> DataFrame:
     model = models.train_classifier(prepared.where(~held_out), "depression", CLASSIFIER_NUMERIC, CLASSIFIER_TEXT)
     out = new_output_root(spark, "classifier")
     model.write().overwrite().save(f"{out}/model")
-    scores = models.score(model, prepared.where(held_out), ["response_id", "depression"])
+    # Score with the saved model: it carries no training summary, whose reference to
+    # the session cannot be shipped to tasks once the session has observed metrics.
+    scores = models.score(PipelineModel.load(f"{out}/model"), prepared.where(held_out), ["response_id", "depression"])
     path = write_table(scores, f"{out}/held_out_scores")
     return spark.read.parquet(path)
 

@@ -10,6 +10,14 @@ from cohortkit.plans import queries
 from cohortkit.plans import wellbeing as wb
 
 
+@pytest.fixture(autouse=True)
+def full_metadata(spark):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", before)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -82,9 +90,10 @@ def test_clean_rule_reaches_the_reader_and_prunes_columns(spark, sf0001):
 
 
 def test_text_canonical_form_runs_after_grouping(spark, sf0001):
+    # The plan prints from the last operator down: the Python step must sit above every aggregate.
     text = plan(queries.text_variant_report(spark, sf0001))
-    python_at = text.index("ArrowEvalPython")
-    assert text.index("HashAggregate") < python_at
+    assert text.count("ArrowEvalPython") == 1
+    assert text.index("ArrowEvalPython") < text.index("HashAggregate")
 
 
 def test_lookup_joins_are_broadcast_after_a_size_check(spark, sf0001):
