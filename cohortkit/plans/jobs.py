@@ -253,19 +253,33 @@ def quarantine_job(spark: SparkSession, raw: DataFrame, rejected: DataFrame, out
 
 
 def partitioned_sink(
-    df: DataFrame, path: str, partition_by: list[str], files_per_partition: int = 8, spread_by: str | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: list[str],
+    rows_per_file: int = 1_000_000,
+    spread_by: str | None = None,
 ) -> str:
     """Write ``df`` as Parquet with one folder per value combination of ``partition_by``.
 
-    Rows are clustered by the partition columns plus a hash of ``spread_by``
-    (or of all columns) modulo ``files_per_partition``, so a partition value
-    holding a large share of the rows is written by that many tasks instead
-    of one, while each task still writes few files. Readers filtering on the
-    partition columns prune to their folders.
+    Rows per partition value are counted first (a small aggregate); each
+    value then gets ``ceil(rows / rows_per_file)`` writer tasks, chosen by a
+    hash of ``spread_by`` (or of the whole row). A value holding a large
+    share of the rows is written by many tasks, a small one by one task into
+    one file. Readers filtering on the partition columns prune to their folders.
     """
+    keys = [F.col(c) for c in partition_by]
+    sizes = df.groupBy(*keys).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_file))).cast("int").alias("_files")
+    )
+    sizes = joins.broadcast_if_small(sizes.select(*[F.col(c).alias(f"_k_{c}") for c in partition_by], "_files"))
+    match = None
+    for c in partition_by:
+        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        match = cond if match is None else match & cond
     spread = F.col(spread_by) if spread_by else F.struct(*[F.col(c) for c in df.columns])
-    salt = F.pmod(F.xxhash64(spread), F.lit(files_per_partition))
-    clustered = df.repartition(*[F.col(c) for c in partition_by], salt)
+    sized = df.join(sizes, match, "inner")
+    salt = F.pmod(F.xxhash64(spread), F.col("_files"))
+    clustered = sized.repartition(*keys, salt).select(*df.columns)
     return write_table(clustered, path, partition_by=partition_by)
 
 
