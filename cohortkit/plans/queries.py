@@ -712,3 +712,14 @@ def campus_rejection_trend(spark: SparkSession, root: str) -> DataFrame:
         F.col("rows").cast("bigint").alias("rows"),
         (F.col("rows") / month_total).alias("share"),
     ).where(F.col("reason").isNotNull())
+
+
+def depression_by_work_study_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Depression rate of clean rows per whole hour of daily work or study (hours rounded down)."""
+    clean = clean_responses(spark, root)
+    return clean.groupBy(F.floor("work_study_hours").cast("int").alias("hours")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("depression") == 1).alias("depressed"),
+        (F.count_if(F.col("depression") == 1) / F.count(F.lit(1))).alias("rate"),
+        F.avg(wb.stress_index()).alias("avg_stress_index"),
+    )

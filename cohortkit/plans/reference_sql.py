@@ -380,6 +380,12 @@ CAMPUS_REJECTION_TREND_SQL = (
     f"AS share FROM g QUALIFY reason IS NOT NULL"
 )
 
+DEPRESSION_BY_WORK_STUDY_HOURS_SQL = _with_clean(
+    f"SELECT CAST(floor(work_study_hours) AS INTEGER) AS hours, count(*) AS responses, "
+    f"count(*) FILTER (WHERE depression = 1) AS depressed, (count(*) FILTER (WHERE depression = 1))::DOUBLE / count(*) AS rate, "
+    f"avg({STRESS}) AS avg_stress_index FROM clean GROUP BY 1"
+)
+
 # Query name -> reference SQL.
 REFERENCE = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -437,4 +443,5 @@ REFERENCE = {
     "zone_depression_by_normalized_city": ZONE_DEPRESSION_BY_NORMALIZED_CITY_SQL,
     "answer_depression_rates": ANSWER_DEPRESSION_RATES_SQL,
     "campus_rejection_trend": CAMPUS_REJECTION_TREND_SQL,
+    "depression_by_work_study_hours": DEPRESSION_BY_WORK_STUDY_HOURS_SQL,
 }
