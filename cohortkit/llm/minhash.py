@@ -4,13 +4,15 @@ A signature keeps the smallest and the largest value of the document's shingles
 under each random permutation. Both agree between two documents with a
 probability equal to their similarity, so half the permutations give the same
 number of values, and the estimate varies less. Signatures are cut into bands,
-and documents that share a band are candidates, which are then compared on their
-full shingle sets.
+and documents that share a band are candidates. Where many meet in one band, a
+bit of each signature value tells the hopeless pairs. The others are compared on
+their full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,19 +43,35 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(hashing.mix(hashing.window_hashes(hashing.prefix_hashes(hashes), min(words, len(hashes)))))
 
 
-def band_keys(items: np.ndarray, factors: np.ndarray, bands: int) -> np.ndarray:
-    """Hashes of the bands of the min-max signature of a non-empty set."""
+def signature(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest and the largest value of a non-empty set under each permutation."""
     low, high = np.full(len(factors), ~np.uint64(0)), np.zeros(len(factors), np.uint64)
     for block in np.array_split(items, len(items) // 1_000 + 1):
         values = factors[:, None] * block[None, :]
         low, high = np.minimum(low, values.min(axis=1)), np.maximum(high, values.max(axis=1))
-    signature = np.concatenate([low, high]).reshape(-1, bands)
+    return np.concatenate([low, high])
+
+
+def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
+    """One hash for each band of a signature."""
     keys = np.arange(bands, dtype=np.uint64)
-    for row in signature:
+    for row in values.reshape(-1, bands):
         keys = hashing.mix(keys * np.uint64(hashing.BASE) + row)
     return keys.view(np.int64)
 
 
+def signature_bits(values: np.ndarray) -> np.ndarray:
+    """One bit of each value of a signature, in 64-bit words."""
+    bits = np.packbits(hashing.mix(values) >> np.uint64(63) == 1)
+    return np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+
+
+def most_unequal_bits(values: int, percent: int) -> int:
+    """Unequal signature bits that a pair at the threshold exceeds once in millions of times (five deviations)."""
+    unequal = (1 - percent / 100) / 2
+    return math.ceil(values * unequal + 5 * math.sqrt(values * unequal * (1 - unequal)))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have a similarity of ``percent`` or more."""
     for side in ("a", "b"):
@@ -83,15 +101,15 @@ def near_duplicates(
     text_col: str = "text",
     words: int = 5,
     percent: int = 75,
-    bands: int = 64,
-    rows: int = 6,
+    bands: int = 48,
+    rows: int = 5,
     seed: int = 17,
 ) -> DataFrame:
     """Group documents whose shingle sets have a similarity of ``percent`` or more, directly or through others.
 
     Returns the id, ``n_shingles``, ``component_id`` (the smallest id in the
     group) and ``kept`` (true where that is the row's own id). At the defaults a pair
-    at the threshold misses all bands once in 280,000 times. Null and empty texts
+    at the threshold misses all bands about twice in a million times. Null and empty texts
     have no shingles and are linked with nothing. Equal texts form one group.
     Rows that repeat an id are kept or dropped together; a null id is kept only
     in a group without other ids.
@@ -104,17 +122,21 @@ def near_duplicates(
             out = []
             for text in batch.pop("text"):
                 items = shingles(text, words)
-                digest = hashlib.blake2b(items.tobytes(), digest_size=16).digest() if len(items) else None
-                out.append((len(items), digest, band_keys(items, factors, bands) if len(items) else None))
-            yield batch.assign(**dict(zip(("n", "digest", "keys"), map(list, zip(*out, strict=True)), strict=True)))
+                if not len(items):
+                    out.append((0, None, None, None))
+                    continue
+                values = signature(items, factors)
+                digest = hashlib.blake2b(items.tobytes(), digest_size=16).digest()
+                out.append((len(items), digest, band_keys(values, bands), signature_bits(values)))
+            yield batch.assign(**dict(zip(("n", "digest", "keys", "bits"), map(list, zip(*out, strict=True)), strict=True)))
 
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    sketches = cut_lineage(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>"))
+    sketches = cut_lineage(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>, bits array<long>"))
 
     # Documents with equal sets count as one from here on.
-    sets = sketches.filter("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"))
-    sets = cut_lineage(sets)
+    one = [F.first(c).alias(c) for c in ("n", "keys", "bits")]
+    sets = cut_lineage(sketches.filter("n > 0").groupBy("digest").agg(F.min("row").alias("node"), *one))
     banded = sets.select("node", "n", F.explode("keys").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).filter("size > 1")
     members = cut_lineage(banded.join(shared, "bucket"))
@@ -136,15 +158,16 @@ def near_duplicates(
     # more of them each time, until no bucket has two members that could be linked and have not met.
     by_node = "row_number() over (partition by bucket order by node)"
     doubtful = _members_in_doubt(members.withColumn("place", F.lit(1)), labels, 0).drop("component", "place")
-    doubtful = cut_lineage(doubtful.withColumn("place", F.expr(by_node)))
+    doubtful = cut_lineage(doubtful.withColumn("place", F.expr(by_node)).join(sets.select("node", "bits"), "node"))
+    unequal = F.aggregate(F.zip_with("bits", "head_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    alike = unequal <= most_unequal_bits(bands * rows, percent)
     done, step = 0, 8
     while not (left := cut_lineage(_members_in_doubt(doubtful, labels, done))).isEmpty():
         heads = left.filter(F.col("place").between(done + 1, done + step))
-        heads = heads.select("bucket", *(F.col(c).alias(f"head_{c}") for c in ("node", "n", "place", "component")))
-        met = left.join(heads, "bucket").filter(
-            "place > head_place and component != head_component and 100 * least(n, head_n) >= "
-            f"{percent} * greatest(n, head_n)"
-        )
+        heads = heads.select("bucket", *(F.col(c).alias(f"head_{c}") for c in ("node", "n", "place", "component", "bits")))
+        sizes = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
+        open_ = f"place > head_place and component != head_component and {sizes}"
+        met = left.join(heads, "bucket").filter(open_).filter(alike)
         pairs = met.select(F.greatest("node", "head_node").alias("a"), F.least("node", "head_node").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionByName(pairs)

@@ -11,7 +11,8 @@ corpus many times over, so the work is split without losing a match:
    reach are repeats as they stand. Only one place of each differing
    surrounding goes on.
 3. Those places are gathered by core, and the suffixes that start around them
-   are put in order by a mergesort. Two suffixes are compared by a binary search
+   are put in order by a mergesort, as far as a hash of their first bytes has a
+   twin. Two suffixes are compared by a binary search
    for their common extension over prefix hashes. Neighbours that agree far
    enough are repeats, once their bytes are compared too.
 
@@ -104,23 +105,31 @@ def repeated_starts(core: np.ndarray, left: list[bytes], right: list[bytes], rea
     owner = np.repeat(np.arange(n), reach + 1)
     fits = (back <= lefts[owner]) & (reach - back <= rights[owner])
     back, owner = back[fits], owner[fits]
-    group = np.unique(core, return_inverse=True)[1][owner] * (reach + 1) + back
-    by = np.argsort(group, kind="stable")
-    back, owner, group = back[by], owner[by], group[by]
     at = owner * span + reach - back
+    group = np.unique(core, return_inverse=True)[1][owner] * (reach + 1) + back
+
+    # Only suffixes whose first bytes have a twin's hash can repeat, and of each place only the outermost two count.
+    mark = hashing.mix(hashing.span_hashes(prefix, at, at + reach) + hashing.mix(group.astype(np.uint64)))
+    by = np.argsort(mark)
+    twin = np.zeros(len(by) + 1, bool)
+    twin[1:-1] = mark[by[1:]] == mark[by[:-1]]
+    twins = np.sort(by[twin[1:] | twin[:-1]])
+    edge = np.append(True, owner[twins[1:]] != owner[twins[:-1]])
+    outer = twins[edge | np.append(edge[1:], True)] if len(twins) else twins
+    chosen = twins[np.isin(mark[twins], mark[outer])]
+    chosen = chosen[np.argsort(group[chosen], kind="stable")]
+    back, owner, group, at = back[chosen], owner[chosen], group[chosen], at[chosen]
 
     def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         a, b = at[a], at[b]
         agree = common_extension(prefix, a, b, np.full(len(a), reach))
-        ends = agree == reach
-        return np.where(ends, 0, data[a + agree].astype(np.int64) - data[b + agree])
+        return np.where(agree == reach, 0, data[a + agree].astype(np.int64) - data[b + agree])
 
     order = merge_order(group, compare)
     a, b = order[:-1], order[1:]
     near = np.flatnonzero(group[a] == group[b])
-    near = near[compare(a[near], b[near]) == 0]
-    # Equal hashes are not proof: the bytes are compared, in blocks.
-    rows = np.lib.stride_tricks.sliding_window_view(data, reach) if reach else np.zeros((len(data), 0))
+    # Equal hashes are not proof: the bytes of neighbours are compared, in blocks.
+    rows = np.lib.stride_tricks.sliding_window_view(data, reach)
     proven = [(rows[at[a[x]]] == rows[at[b[x]]]).all(axis=1) for x in np.array_split(near, len(near) // 50_000 + 1)]
     near = near[np.concatenate(proven)]
     hits = np.concatenate([a[near], b[near]])
@@ -144,10 +153,11 @@ def repeated_intervals(texts: DataFrame, length: int, core: int, crowded: int) -
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, data in zip(batch["row"], batch["data"], strict=True):
-                at, cores, around = find_anchors(np.frombuffer(data, np.uint8), length, core)
-                if len(at):
-                    yield pd.DataFrame({"row": row, "at": at, "core": cores, "around": around, "size": len(data)})
+            found = [find_anchors(np.frombuffer(data, np.uint8), length, core) for data in batch["data"]]
+            at, cores, around = (np.concatenate(x) for x in zip(*found, strict=True))
+            rows = batch.loc[batch.index.repeat([len(x[0]) for x in found]), "row"].to_numpy()
+            sizes = np.repeat(batch["data"].map(len).to_numpy(), [len(x[0]) for x in found])
+            yield pd.DataFrame({"row": rows, "at": at, "core": cores, "around": around, "size": sizes})
 
     places = texts.mapInPandas(anchors, "row long, at int, core long, around long, size int")
     shared = (
@@ -169,12 +179,13 @@ def repeated_intervals(texts: DataFrame, length: int, core: int, crowded: int) -
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for data, places in zip(batch["data"], batch["places"], strict=True):
-                out = pd.DataFrame([tuple(p[k] for k in ("core", "around", "n", "at")) for p in places])
-                out.columns = ["core", "around", "n", "at"]
-                out["left"] = [data[max(0, a - reach) : a] for a in out["at"]]
-                out["right"] = [data[a + core : a + length] for a in out.pop("at")]
-                yield out
+                for p in places:
+                    at = p["at"]
+                    sides = data[max(0, at - reach) : at], data[at + core : at + length]
+                    out.append((p["core"], p["around"], p["n"], *sides))
+            yield pd.DataFrame(out, columns=["core", "around", "n", "left", "right"])
 
     schema = "core long, around long, n long, left binary, right binary"
     sides = cut_lineage(texts.join(wanted, "row").select("data", "places").mapInPandas(surroundings, schema))
