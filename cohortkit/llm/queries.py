@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, suffix_dedup
+from cohortkit.llm import minhash, quality_rules, suffix_dedup, token_files
+from cohortkit.runtime import new_output_root
+
+# The id that ends each document in the token files.
+END_OF_TEXT = 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +36,28 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters or more of their five-word shingles."""
     return minhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to token files in a fresh shared folder and describe each document as read back from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        tokenizer = file.read()
+    folder = new_output_root(docs.sparkSession, "tokens")
+    token_files.write_token_files(docs, folder, tokenizer, END_OF_TEXT)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+
+    documents = token_files.read_token_files(docs.sparkSession, folder)
+    return documents.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in the token files of the corpus."""
+    return tokenized(_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality_rules.judge_quality(_table(spark, root, "documents"))
