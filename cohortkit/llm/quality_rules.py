@@ -59,11 +59,12 @@ def repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, the text (null becomes empty) and its measures: words, characters in words, symbols, repeated lines and words."""
+    """Each row as ``doc``, its id, the text (null becomes empty) and its measures: words, characters in words, symbols, repeated lines and words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
     measures = bind(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
     return docs.select(
+        F.struct("*").alias("doc"),
         F.col(id_col),
         text.alias("text"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
@@ -94,7 +95,7 @@ def default_rules() -> dict[str, Column]:
 
 def order_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = 2_000) -> list[str]:
     """Names of the rules by texts rejected for each second of work, as found on at most ``sample_rows`` rows."""
-    sample = cut_lineage(measured.limit(sample_rows))
+    sample = cut_lineage(measured.drop("doc").limit(sample_rows))
 
     def trial(rule: Column) -> tuple[float, int]:
         start = time.perf_counter()
@@ -115,10 +116,10 @@ def judge_quality(
 ) -> DataFrame:
     """Measures and verdict of every text.
 
-    Returns the id, the measures, ``base_failed``, ``rejected_by`` (the rule that
+    Returns the row itself as ``doc``, its id, the measures, ``base_failed``, ``rejected_by`` (the rule that
     applied first, null if none did or the base rule had failed) and ``kept``.
     Null and empty texts fail the base rule. Each row is judged by itself, so
-    repeated rows and ids make no difference. Other columns are not read.
+    repeated rows and ids make no difference.
     """
     rules = default_rules() if rules is None else rules
     measured = measure(docs, id_col, text_col)
