@@ -79,7 +79,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], edits: float, recall: float, sampled: int = 3, seed: int = 5):
         self.items = items
-        self.budget = [int(edits * len(text)) for _, text in items]
+        self.budget = np.array([int(edits * len(text)) for _, text in items])
         pieces = [(grams(text)[::GRAM], i) for i, (_, text) in enumerate(items)]
         self.code = np.concatenate([p for p, _ in pieces])
         self.item = np.concatenate([np.full(len(p), i) for p, i in pieces])
@@ -117,13 +117,15 @@ class ItemIndex:
         counts = high - low
         piece = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         item, start = self.item[piece], np.repeat(at, counts) - self.offset[piece]
-        span = 2 * np.maximum(1, np.array(self.budget)[item])
+        often = np.bincount(item, minlength=len(self.items)) >= self.needed
+        item, start = item[often[item]], start[often[item]]
+        span = 2 * np.maximum(1, self.budget[item])
         found = set()
         # Edits shift pieces by the budget at most, so all of them share one of two overlapping ranges.
-        for shift in (0, span // 2):
-            keys = np.stack([item, (start + shift) // span])
-            _, first, group, size = np.unique(keys, axis=1, return_index=True, return_inverse=True, return_counts=True)
-            enough = size[group.ravel()] >= np.minimum(self.needed[item], 1_000_000)
+        for shift in (0, span // 2) if len(item) else ():
+            ranges = (start + shift) // span + self.length
+            _, group, size = np.unique(item * (1 << 40) + ranges, return_inverse=True, return_counts=True)
+            enough = size[group] >= self.needed[item]
             found.update(zip(item[enough].tolist(), start[enough].tolist(), strict=True))
         return found
 
@@ -138,9 +140,10 @@ class ItemIndex:
             walks = embed([data[s : s + len(text)] for s in sorted(starts)], len(text), self.seed)
             same = walks == self.embedded[item]
             close = same[:, self.samples % len(text)].all(axis=2).any(axis=1)
-            for start in np.array(sorted(starts))[close]:
-                most = self.budget[item]
-                if edit_distance(text, data[max(0, start - most) : start + len(text) + most]) <= most:
+            most, near = int(self.budget[item]), np.array(sorted(starts))[close]
+            # Starts close to one another belong to one passage and are confirmed together.
+            for group in np.split(near, np.flatnonzero(np.diff(near) > 2 * most) + 1):
+                if len(group) and edit_distance(text, data[max(0, group[0] - most) : group[-1] + len(text) + most]) <= most:
                     out.append(name)
                     break
         return sorted(out)

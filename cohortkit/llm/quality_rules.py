@@ -33,8 +33,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def repeated_words(words: Column) -> Column:
-    """How many of the words stand in a run of five that occurs twice or more in the same text."""
+def run_hashes(words: Column) -> Column:
+    """A hash for each run of five words."""
+    # Taking single words costs the same in a text of any length; slice() would copy the whole array each time.
+    run = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW)))
+    return F.slice(F.transform(words, lambda _, i: run(i)), 1, F.greatest(F.lit(0), F.size(words) - (WINDOW - 1)))
+
+
+def repeated_words(hashes: Column) -> Column:
+    """How many words stand in a run that occurs twice or more in the same text."""
 
     def covered(places: Column) -> Column:
         steps = F.transform(places, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - p, F.lit(WINDOW))))
@@ -45,33 +52,27 @@ def repeated_words(words: Column) -> Column:
         twice = F.filter(marks, lambda m, i: same(m, F.get(marks, i - 1)) | same(m, F.get(marks, i + 1)))
         return bind(F.array_sort(F.transform(twice, lambda m: m["place"])), covered)
 
-    def runs(hashes: Column) -> Column:
-        marks = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
-        unique = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(unique, 0).otherwise(bind(F.array_sort(marks), repeats))
-
-    def hashes(words: Column) -> Column:
-        # Taking single words costs the same in a text of any length; slice() would copy the whole array each time.
-        run = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW)))
-        return F.slice(F.transform(words, lambda _, i: run(i)), 1, F.size(words) - (WINDOW - 1))
-
-    return F.when(F.size(words) < WINDOW + 1, 0).otherwise(bind(hashes(words), runs)).cast("long")
+    marks = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+    unique = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(unique, 0).otherwise(bind(F.array_sort(marks), repeats)).cast("long")
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row as ``doc``, its id, the text (null becomes empty) and its measures: words, characters in words, symbols, repeated lines and words."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    measures = bind(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
-    return docs.select(
-        F.struct("*").alias("doc"),
-        F.col(id_col),
-        text.alias("text"),
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Words and hashes are columns of their own, as each is used more than once.
+    hashed = rows.withColumn("words", words_of(F.col("text"))).withColumn("runs", run_hashes(F.col("words")))
+    text, lines = F.col("text"), F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "")
+    return hashed.select(
+        "doc",
+        id_col,
+        "text",
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         count_of(text, "#*$%&|<>").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        measures.alias("m"),
-    ).select("*", "m.*").drop("m")
+        F.size("words").cast("long").alias("n_words"),
+        repeated_words(F.col("runs")).alias("n_repeat_words"),
+    )
 
 
 def base_failed() -> Column:
