@@ -29,49 +29,19 @@ def _exact_key(name: str, data_type: T.DataType):
     return c.cast("string")
 
 
-def approx_distinct(
-    df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 16, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct non-NULL values per column: a HyperLogLog sketch estimate, made exact for small counts.
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 16) -> DataFrame:
+    """Distinct non-NULL values per column, estimated in one pass.
 
-    One pass builds a DataSketches HLL sketch per column (standard error
-    about 0.4% at ``lg_config_k=16``); the sketches merge map-side and their
-    size does not grow with the data. Columns estimated at or below
-    ``exact_below`` are then counted exactly in a second pass, which
-    shuffles at most a few thousand distinct values per column. Returns
+    Each column has a DataSketches HLL sketch (standard error about 0.4% at
+    ``lg_config_k=16``; counts of up to a few thousand come out exact). The
+    sketches merge map-side and their size does not grow with the data. Returns
     ``(column_name, estimate)`` in column order.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    sketch = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(_exact_key(f.name, f.dataType), lg_config_k)).alias(f"e{i}")
-        for i, f in enumerate(fields)
-    ]
-    est_row = df.agg(*sketch).collect()[0]
-    estimates = {f.name: float(est_row[f"e{i}"]) for i, f in enumerate(fields)}
-    small = [(i, f) for i, f in enumerate(fields) if estimates[f.name] <= exact_below]
-    spark = df.sparkSession
-    listed = spark.createDataFrame(
-        [(i, f.name, estimates[f.name]) for i, f in enumerate(fields)], "idx int, column_name string, estimate double"
-    )
-    if not small:
-        return listed.orderBy("idx").drop("idx")
-    keyed = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("idx"), _exact_key(f.name, f.dataType).cast("string").alias("key"))
-                    for i, f in small
-                ]
-            )
-        )
-    ).where(F.col("key").isNotNull())
-    exact = keyed.select("idx", "key").distinct().groupBy("idx").agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    return (
-        listed.join(exact, "idx", "left")
-        .select("idx", "column_name", F.coalesce("exact", "estimate").alias("estimate"))
-        .orderBy("idx")
-        .drop("idx")
-    )
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(_exact_key(f.name, f.dataType), lg_config_k)) for f in fields]
+    row = df.agg(*(e.cast("double").alias(f"e{i}") for i, e in enumerate(estimates)))
+    named = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"e{i}").alias("estimate")) for i, f in enumerate(fields)]
+    return row.select(F.inline(F.array(*named)))
 
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], k: int = 5, support: float = 0.005) -> DataFrame:

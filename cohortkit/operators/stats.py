@@ -47,11 +47,15 @@ def _pair_value(x: Column, y: Column, nulls: str) -> tuple[Column, Column]:
 
 
 def _pearson(x: Column, y: Column, same: bool) -> Column:
-    """Pearson r as one aggregate expression; NULL when undefined, never an error."""
+    """Pearson r as one aggregate expression; NULL when undefined, never an error.
+
+    A constant column is told by its bounds: merging partial variances can
+    leave a tiny remainder where the variance is zero.
+    """
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     if same:
-        var = F.var_pop(x)
-        return F.try_divide(var, var)
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+        return F.when(varies, 1.0)
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
 
 
 def correlation_pairs(columns: Sequence[str], diagonal: bool = True) -> list[tuple[int, int]]:

@@ -13,6 +13,7 @@ that already finished.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,12 +49,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _mark_done(spark: SparkSession, root: str, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(f"{root}/_stages/{stage}")
+def _mark(spark: SparkSession, root: str, stage: str, source: str, run: str | None) -> None:
+    """Note the run of a stage and what it read; ``run`` is null while the stage is at work."""
+    marker = spark.createDataFrame([(source, run)], "source string, run string")
+    marker.write.mode("overwrite").parquet(f"{root}/_stages/{stage}")
 
 
-def _is_done(spark: SparkSession, root: str, stage: str) -> bool:
-    return _exists(spark, f"{root}/_stages/{stage}")
+def _finished_run(spark: SparkSession, root: str, stage: str, source: str) -> str | None:
+    """The finished run of a stage that read ``source``, if there is one."""
+    try:
+        marker = spark.read.schema("source string, run string").parquet(f"{root}/_stages/{stage}").first()
+    except AnalysisException:
+        return None
+    return marker["run"] if marker and marker["source"] == source else None
+
+
+def _files_read(table: DataFrame) -> str:
+    """A short text that changes when files of the table are added, removed or rewritten."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = table.select(file.alias("file")).distinct()
+    return ":".join(map(str, files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
 
 
 def row_counts(spark: SparkSession, outputs: list[tuple[str, str]]) -> DataFrame:
@@ -220,22 +235,28 @@ def analysis_reports_job(spark: SparkSession, feature_path: str, output_root: st
 def run_pipeline(spark: SparkSession, source_root: str, output_root: str, resume: bool = True) -> DataFrame:
     """Ingest, feature and report stages in order; returns the row count of all ten outputs.
 
-    With ``resume`` a stage whose completion marker exists is skipped, so a
-    run stopped midway restarts at the first unfinished stage. Each stage
-    replaces its own outputs, so no rows are duplicated either way.
+    With ``resume`` a stage is skipped if it has finished on the same input: the
+    same source files, or the same run of the stage before it. So a run stopped
+    midway restarts at the first unfinished stage, and new input is never mixed
+    with old results. Each stage replaces its own outputs.
     """
     processed = os.path.join(output_root, PROCESSED)
     feature_path = os.path.join(output_root, FEATURES)
-    if not (resume and _is_done(spark, output_root, "ingest")):
-        raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(source_root, wb.RESPONSES))
-        ingest_clean_job(spark, raw, output_root)
-        _mark_done(spark, output_root, "ingest")
-    if not (resume and _is_done(spark, output_root, "features")):
-        feature_engineering_job(spark, processed, output_root)
-        _mark_done(spark, output_root, "features")
-    if not (resume and _is_done(spark, output_root, "reports")):
-        analysis_reports_job(spark, feature_path, output_root)
-        _mark_done(spark, output_root, "reports")
+    raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(source_root, wb.RESPONSES))
+    stages = [
+        ("ingest", lambda: ingest_clean_job(spark, raw, output_root)),
+        ("features", lambda: feature_engineering_job(spark, processed, output_root)),
+        ("reports", lambda: analysis_reports_job(spark, feature_path, output_root)),
+    ]
+    source = _files_read(raw)
+    for name, job in stages:
+        run = _finished_run(spark, output_root, name, source) if resume else None
+        if run is None:
+            _mark(spark, output_root, name, source, None)
+            job()
+            run = uuid.uuid4().hex
+            _mark(spark, output_root, name, source, run)
+        source = run
     outputs = [(PROCESSED, processed), (FEATURES, feature_path)] + [
         (name, os.path.join(output_root, relative)) for name, relative in REPORTS
     ]

@@ -49,14 +49,19 @@ def test_written_report_equals_reference(pipeline, spark, sf001, report):
     assert_same_rows(spark_rows(written), expected)
 
 
-def test_rerun_after_partial_stop_reproduces_outputs(spark, sf0001, tmp_path):
-    out = str(tmp_path)
-    first = {r["output_name"]: r["rows"] for r in jobs.run_pipeline(spark, sf0001, out, resume=False).collect()}
-    # A stop during the report stage: its marker is missing, so a resumed run redoes only that stage.
-    spark.createDataFrame([], "stage string").write.mode("overwrite").parquet(f"{out}/_stages/unrelated")
-    resumed = {r["output_name"]: r["rows"] for r in jobs.run_pipeline(spark, sf0001, out, resume=True).collect()}
-    again = {r["output_name"]: r["rows"] for r in jobs.run_pipeline(spark, sf0001, out, resume=False).collect()}
-    assert first == resumed == again
+def test_stopped_run_resumes_and_new_input_gives_new_results(spark, sf0001, sf001, tmp_path, monkeypatch):
+    counts = lambda df: {r["output_name"]: r["rows"] for r in df.collect()}
+    out = str(tmp_path / "a")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "feature_engineering_job", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.run_pipeline(spark, sf0001, out)
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "ingest_clean_job", lambda *args: 1 / 0)
+        resumed = counts(jobs.run_pipeline(spark, sf0001, out))
+    assert len(resumed) == 10 and resumed == counts(jobs.run_pipeline(spark, sf0001, str(tmp_path / "b")))
+    larger = counts(jobs.run_pipeline(spark, sf001, out))
+    assert larger["processed_data"] == larger["feature_engineered_data"] > resumed["processed_data"]
 
 
 def test_ingest_is_idempotent_on_its_output(spark, sf0001, tmp_path):

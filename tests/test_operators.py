@@ -15,34 +15,6 @@ from cohortkit.sources import write_tables
 
 NAN = float("nan")
 
-# The three-row questionnaire used throughout: names with spaces, one NULL pressure.
-FIXTURE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.IntegerType()),
-        T.StructField("Depression", T.IntegerType()),
-        T.StructField("Academic Pressure", T.DoubleType()),
-        T.StructField("Work Pressure", T.DoubleType()),
-        T.StructField("Financial Stress", T.DoubleType()),
-        T.StructField("Sleep Duration", T.DoubleType()),
-        T.StructField("Age", T.IntegerType()),
-        T.StructField("CGPA", T.DoubleType()),
-        T.StructField("Profession", T.StringType()),
-        T.StructField("City", T.StringType()),
-        T.StructField("Degree", T.StringType()),
-    ]
-)
-FIXTURE_ROWS = [
-    (1, 0, 8.0, 5.0, 7.0, 6.0, 20, 3.5, "Student", "Mumbai", "B.Pharm"),
-    (2, 0, 6.0, 3.0, 8.0, 4.0, 23, 3.8, "Engineer", "Nagpur", "BSc"),
-    (3, 1, None, 4.0, 5.0, 9.0, 26, 3.2, "Doctor", "Bhopal", "BA"),
-]
-
-
-@pytest.fixture
-def fixture(spark):
-    return spark.createDataFrame(FIXTURE_ROWS, FIXTURE_SCHEMA)
-
-
 def test_parse_decimal_cases(spark):
     texts = ["7", " 7 ", "24", "0", "24.5", "5-6 hours", "NaN", "Infinity", "7d", "", "  ", None, "-3", "1e1", ".5", "+2."]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -87,12 +59,10 @@ def test_stress_weights_sum_to_point_99(spark):
     assert df.select(wb.stress_index()).collect()[0][0] == 0.99
 
 
-def test_fixture_stress_index(fixture):
-    scored = features.add_weighted_score(
-        fixture, [("Academic Pressure", 0.33), ("Work Pressure", 0.33), ("Financial Stress", 0.33)], "Stress Index"
-    )
-    got = [r["Stress Index"] for r in scored.orderBy("id").collect()]
-    assert math.isclose(got[0], 6.6) and math.isclose(got[1], 5.61) and got[2] is None
+def test_weighted_score_of_spaced_names_and_a_missing_part(spark):
+    df = spark.createDataFrame([(1, 2.0, 10.0), (2, None, 4.0)], "id int, `first part` double, `second part` double")
+    scored = features.add_weighted_score(df, [("first part", 0.5), ("second part", 0.25)], "total score")
+    assert [r["total score"] for r in scored.orderBy("id").collect()] == [3.5, None]
 
 
 def test_sleep_bands(spark):
@@ -107,14 +77,11 @@ def test_age_bands(spark):
     assert got == [">30", "18-21", ">30", "22-25", "26-30", ">30", ">30"]
 
 
-def test_min_max_fixture(fixture):
-    cols = ["Academic Pressure", "Work Pressure", "Financial Stress", "Sleep Duration", "CGPA"]
-    scaled = features.min_max_scale(fixture, cols).orderBy("id").collect()
-    assert [r["Academic Pressure_normalized"] for r in scaled] == [1.0, 0.0, None]
-    assert [r["Work Pressure_normalized"] for r in scaled] == [1.0, 0.0, 0.5]
-    assert [round(r["Financial Stress_normalized"], 6) for r in scaled] == [0.666667, 1.0, 0.0]
-    assert [r["Sleep Duration_normalized"] for r in scaled] == [0.4, 0.0, 1.0]
-    assert [round(r["CGPA_normalized"], 6) for r in scaled] == [0.5, 1.0, 0.0]
+def test_min_max_of_spaced_names_and_a_missing_value(spark):
+    df = spark.createDataFrame([(1, 2.0, -1.0), (2, 4.0, None), (3, 10.0, 3.0)], "id int, `night hours` double, mark double")
+    scaled = features.min_max_scale(df, ["night hours", "mark"]).orderBy("id").collect()
+    assert [r["night hours_normalized"] for r in scaled] == [0.0, 0.25, 1.0]
+    assert [r["mark_normalized"] for r in scaled] == [0.0, None, 1.0]
 
 
 def test_min_max_constant_null_empty_and_text(spark):
@@ -126,28 +93,20 @@ def test_min_max_constant_null_empty_and_text(spark):
     assert empty.count() == 0
 
 
-def test_one_hot_fixture_and_null_rows(spark, fixture):
-    encoded = features.one_hot(fixture, ["Profession"])
-    rows = encoded.orderBy("id").collect()
-    assert [(r["Profession_Doctor"], r["Profession_Engineer"], r["Profession_Student"]) for r in rows] == [
-        (0, 0, 1),
-        (0, 1, 0),
-        (1, 0, 0),
-    ]
-    df = spark.createDataFrame([("B.Pharm",), ("BA",), (None,)], "degree string")
-    out = features.one_hot(df, ["degree"]).collect()
-    assert [(r["degree_B.Pharm"], r["degree_BA"]) for r in out] == [(1, 0), (0, 1), (0, 0)]
+def test_one_hot_of_dotted_values_and_null_rows(spark):
+    df = spark.createDataFrame([("v1.2",), ("plain",), (None,)], "kind string")
+    out = features.one_hot(df, ["kind"]).collect()
+    assert [(r["kind_v1.2"], r["kind_plain"]) for r in out] == [(1, 0), (0, 1), (0, 0)]
 
 
-def test_one_hot_refuses_case_collisions_and_too_many_values(spark):
+def test_one_hot_refuses_case_collisions_and_takes_any_number_of_values(spark):
     df = spark.createDataFrame([("x",), ("X",)], "c string")
     with pytest.raises(ValueError):
         features.one_hot(df, ["c"])
     numbered = features.one_hot(df, ["c"], on_collision="number")
     assert sorted(numbered.columns) == ["c", "c_X", "c_x#2"]
-    many = spark.createDataFrame([(str(i),) for i in range(5)], "c string")
-    with pytest.raises(ValueError):
-        features.one_hot(many, ["c"], max_categories=4)
+    many = spark.createDataFrame([(str(i),) for i in range(1500)], "c string")
+    assert len(features.one_hot(many, ["c"]).columns) == 1501
 
 
 def test_correlation_null_handling(spark):
@@ -171,14 +130,17 @@ def test_correlation_undefined_is_null(spark):
         assert got[("a", "b")] is None
 
 
-def test_fixture_target_correlations_read_null_as_zero(fixture):
-    cols = ["Academic Pressure", "Work Pressure", "Financial Stress", "Sleep Duration", "CGPA"]
-    got = {r.column1: r.correlation for r in stats.target_correlations(fixture, "Depression", ["Depression"] + cols).collect()}
-    assert round(got["Academic Pressure"], 6) == -0.970725
-    assert round(got["Financial Stress"], 6) == -0.944911
-    assert round(got["Sleep Duration"], 6) == 0.917663
-    assert round(got["CGPA"], 6) == -0.866025
-    assert got["Work Pressure"] == 0.0
+def test_target_correlations_read_null_as_zero(spark):
+    df = spark.createDataFrame([(1, 2.0, 5.0), (2, 4.0, 5.0), (3, 6.0, 5.0), (4, None, 5.0)], "y int, `x one` double, flat double")
+    got = {r.column1: r.correlation for r in stats.target_correlations(df, "y", ["y", "x one", "flat"]).collect()}
+    assert math.isclose(got["x one"], -0.2) and got["flat"] is None
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_constant_columns_have_no_correlation_in_any_partitioning(spark, by):
+    df = spark.range(0, 196, 1, 4).selectExpr("1.0D as c", "cast(id as double) as x", "'a' as g")
+    got = [(r.column1, r.column2, r.correlation) for r in stats.correlation_matrix(df, ["c", "x"], by=by).collect()]
+    assert got == [("c", "c", None), ("c", "x", None), ("x", "x", 1.0)]
 
 
 def test_top_by_magnitude_ties_and_nulls(spark):
