@@ -5,19 +5,20 @@ under each random permutation. Both agree between two documents with a
 probability equal to their similarity, so half the permutations give the same
 number of values, and the estimate varies less. Signatures are cut into bands,
 and documents that share a band are candidates. Where many meet in one band, a
-bit of each signature value tells the hopeless pairs. The others are compared on
-their full shingle sets.
+parity sketch of each set tells which pairs cannot be similar enough. The others
+are compared on their full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import hashing
@@ -26,6 +27,9 @@ from cohortkit.llm.frames import cut_lineage, row_key
 
 BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
 
+# 64-bit words in a parity sketch.
+SKETCH_WORDS = 16
+
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash for each word between white space; only A-Z are lower-cased."""
@@ -60,16 +64,20 @@ def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def signature_bits(values: np.ndarray) -> np.ndarray:
-    """One bit of each value of a signature, in 64-bit words."""
-    bits = np.packbits(hashing.mix(values) >> np.uint64(63) == 1)
-    return np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+def parity_sketch(items: np.ndarray) -> np.ndarray:
+    """Bits that each item of a set flips at a place given by its hash, as 64-bit words."""
+    flips = np.bincount((items % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
 
+def may_be_similar(percent: int) -> Column:
+    """Whether the sets behind (n, parity) and (head_n, head_parity) can have a similarity of ``percent`` or more.
 
-def most_unequal_bits(values: int, percent: int) -> int:
-    """Unequal signature bits that a pair at the threshold exceeds once in millions of times (five deviations)."""
-    unequal = (1 - percent / 100) / 2
-    return math.ceil(values * unequal + 5 * math.sqrt(values * unequal * (1 - unequal)))
+    Common items flip the same bits, so two sketches differ in at most as many
+    bits as there are items in only one of the sets. No similar pair is lost.
+    """
+    unequal = reduce(add, (F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("head_parity", F.lit(i)))) for i in range(SKETCH_WORDS)))
+    return (100 + percent) * unequal <= (100 - percent) * (F.col("n") + F.col("head_n"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -123,56 +131,62 @@ def near_duplicates(
             for text in batch.pop("text"):
                 items = shingles(text, words)
                 if not len(items):
-                    out.append((0, None, None, None))
+                    out.append((0, None, None))
                     continue
-                values = signature(items, factors)
                 digest = hashlib.blake2b(items.tobytes(), digest_size=16).digest()
-                out.append((len(items), digest, band_keys(values, bands), signature_bits(values)))
-            yield batch.assign(**dict(zip(("n", "digest", "keys", "bits"), map(list, zip(*out, strict=True)), strict=True)))
+                out.append((len(items), digest, band_keys(signature(items, factors), bands)))
+            yield batch.assign(**dict(zip(("n", "digest", "keys"), map(list, zip(*out, strict=True)), strict=True)))
 
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    sketches = cut_lineage(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>, bits array<long>"))
+    sketches = cut_lineage(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>"))
 
     # Documents with equal sets count as one from here on.
-    one = [F.first(c).alias(c) for c in ("n", "keys", "bits")]
-    sets = cut_lineage(sketches.filter("n > 0").groupBy("digest").agg(F.min("row").alias("node"), *one))
+    sets = sketches.filter("n > 0").groupBy("digest").agg(F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("n", "keys")))
+    sets = cut_lineage(sets)
     banded = sets.select("node", "n", F.explode("keys").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).filter("size > 1")
-    members = cut_lineage(banded.join(shared, "bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    met = cut_lineage(banded.join(shared, "bucket"))
+    # A document that meets many others is likely to be the one that the others were copied from.
+    members = cut_lineage(met.drop("size").join(met.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["row"], "items": [shingles(t, words).view(np.int64) for t in batch["text"]]})
+            items = [shingles(t, words) for t in batch["text"]]
+            yield pd.DataFrame(
+                {"node": batch["row"], "items": [i.view(np.int64) for i in items], "parity": [parity_sketch(i) for i in items]}
+            )
 
     wanted = members.select(F.col("node").alias("row")).distinct()
-    items = cut_lineage(source.select("row", "text").join(wanted, "row", "left_semi").mapInPandas(full_sets, "node long, items array<long>"))
-    items = items.dropDuplicates(["node"])
+    texts = source.select("row", "text").join(wanted, "row", "left_semi")
+    items = cut_lineage(texts.mapInPandas(full_sets, "node long, items array<long>, parity array<long>")).dropDuplicates(["node"])
 
-    # First each document meets the smallest leader of its buckets, which settles most groups.
-    tried = members.filter("node != leader").groupBy("node").agg(F.min("leader").alias("b")).withColumnRenamed("node", "a")
-    tried = cut_lineage(tried)
+    # First each document meets the leader of its buckets with the most meetings, which settles most groups.
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).alias("leader"))
+    tried = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader")["node"].alias("leader")).filter("node != leader")
+    tried = cut_lineage(tried.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
     links = cut_lineage(similar_pairs(tried, items, percent))
     labels = connected_components(links)
     # Then the first members of each bucket that still holds several components meet all others in it,
     # more of them each time, until no bucket has two members that could be linked and have not met.
-    by_node = "row_number() over (partition by bucket order by node)"
+    by_meetings = "row_number() over (partition by bucket order by meetings desc, node)"
     doubtful = _members_in_doubt(members.withColumn("place", F.lit(1)), labels, 0).drop("component", "place")
-    doubtful = cut_lineage(doubtful.withColumn("place", F.expr(by_node)).join(sets.select("node", "bits"), "node"))
-    unequal = F.aggregate(F.zip_with("bits", "head_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
-    alike = unequal <= most_unequal_bits(bands * rows, percent)
+    doubtful = doubtful.withColumn("place", F.expr(by_meetings)).drop("meetings")
+    doubtful = cut_lineage(doubtful.join(items.select("node", "parity"), "node"))
     done, step = 0, 8
     while not (left := cut_lineage(_members_in_doubt(doubtful, labels, done))).isEmpty():
         heads = left.filter(F.col("place").between(done + 1, done + step))
-        heads = heads.select("bucket", *(F.col(c).alias(f"head_{c}") for c in ("node", "n", "place", "component", "bits")))
+        heads = heads.select("bucket", *(F.col(c).alias(f"head_{c}") for c in ("node", "n", "place", "component", "parity")))
         sizes = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
         open_ = f"place > head_place and component != head_component and {sizes}"
-        met = left.join(heads, "bucket").filter(open_).filter(alike)
+        met = left.join(heads, "bucket").filter(open_).filter(may_be_similar(percent))
         pairs = met.select(F.greatest("node", "head_node").alias("a"), F.least("node", "head_node").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionByName(pairs)
-        links = cut_lineage(links.unionByName(similar_pairs(pairs, items, percent)))
-        labels = connected_components(links)
+        more = cut_lineage(similar_pairs(pairs, items, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_components(links)
         done, step = done + step, step * 4
 
     grouped = (
