@@ -96,11 +96,15 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(F.date_from_unix_date(utc_day_number(ts)), "month")
 
 
-def render_text(column: Column, data_type: T.DataType, session_zone: str) -> Column:
+def render_text(column: Column, data_type: T.DataType) -> Column:
     """Render a value as text: numbers in Spark's shortest form, timestamps as ISO-8601 UTC."""
     if isinstance(data_type, T.TimestampType):
-        utc = F.to_utc_timestamp(column, session_zone)
-        return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        # From the microseconds, as the session zone may lack the hour that the UTC clock shows.
+        micros = F.pmod(F.unix_micros(column), F.lit(MICROS_PER_DAY))
+        seconds = F.floor(micros / 1_000_000)
+        clock = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, micros % 1_000_000]
+        day = F.date_from_unix_date(utc_day_number(column)).cast("string")
+        return F.when(column.isNotNull(), F.concat(day, F.format_string("T%02d:%02d:%02d.%06dZ", *clock)))
     if isinstance(data_type, T.StringType):
         return column
     return column.cast("string")

@@ -14,14 +14,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohortkit.functions import quoted
 from cohortkit.operators import cleaning, joins, profiling, stats
 from cohortkit.plans import wellbeing as wb
 from cohortkit.sources import table_path, write_table
+from cohortkit.sources.io import CSV_READ_OPTIONS
 
 PROCESSED = "processed_data"
 FEATURES = "feature_engineered_data"
@@ -86,10 +90,16 @@ def row_counts(spark: SparkSession, outputs: list[tuple[str, str]]) -> DataFrame
 # ---------------------------------------------------------------- stage 1: ingest
 
 
-def ingest_clean_job(spark: SparkSession, raw: DataFrame, output_root: str, profile: bool = True) -> str:
+def ingest_clean_job(
+    spark: SparkSession,
+    raw: DataFrame,
+    output_root: str,
+    profile: bool = True,
+    required: list[str] = wb.REQUIRED_ANSWERS,
+) -> str:
     """Clean raw questionnaire rows and write ``processed_data`` as Snappy Parquet.
 
-    Drops rows with a missing answer, reads the sleep text as a number, keeps
+    Drops rows with a missing ``required`` answer, reads the sleep text as a number, keeps
     hours in (0, 24]. Profiles are written beside it under ``profile/``: the
     missing counts (raw and clean rows) and the numeric summary of the clean
     rows are observed during the write itself, so they cost no extra scan;
@@ -97,13 +107,13 @@ def ingest_clean_job(spark: SparkSession, raw: DataFrame, output_root: str, prof
     """
     processed = os.path.join(output_root, PROCESSED)
     if not profile:
-        write_table(wb.clean(raw), processed)
+        write_table(wb.clean(raw, required), processed)
         return processed
     missing_aggs, missing_frame = profiling.missing_count_metrics(
-        raw, stages={"raw": F.lit(True), "clean": wb.is_clean()}
+        raw, stages={"raw": F.lit(True), "clean": wb.is_clean(required)}
     )
     raw_seen = Observation("raw_missing")
-    clean = wb.clean(raw.observe(raw_seen, *missing_aggs))
+    clean = wb.clean(raw.observe(raw_seen, *missing_aggs), required)
     summary_aggs, summary_frame = profiling.numeric_summary_metrics(clean)
     clean_seen = Observation("clean_summary")
     write_table(clean.observe(clean_seen, *summary_aggs), processed)
@@ -120,18 +130,37 @@ def ingest_clean_job(spark: SparkSession, raw: DataFrame, output_root: str, prof
 # ---------------------------------------------------------------- stage 2: features
 
 
-def feature_engineering_job(spark: SparkSession, processed_path: str, output_root: str) -> str:
+def feature_engineering_job(
+    spark: SparkSession, processed_path: str, output_root: str, partition_by: list[str] | None = None
+) -> str:
     """Read the processed table, add derived, scaled and indicator columns, write ``feature_engineered_data``.
 
     Two small lookups run first (categories and bounds, one pass each); the
-    feature table itself is one narrow pass with no shuffle.
+    feature table itself is one narrow pass with no shuffle, unless it is
+    written with one folder per value of ``partition_by`` (text columns).
     """
     clean = spark.read.parquet(processed_path)
     out = os.path.join(output_root, FEATURES)
-    write_table(wb.featurize(clean), out)
+    if partition_by:
+        partitioned_sink(wb.featurize(clean), out, partition_by)
+    else:
+        write_table(wb.featurize(clean), out)
     return out
 
 
+def read_features(spark: SparkSession, path: str, columns: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """The given columns of a written feature table; partition values come back as the text that was written."""
+    if not partition_by:
+        return spark.read.parquet(path).select(*columns)
+    written = spark.read.parquet(path).schema
+    for field in written.fields:
+        if field.name in partition_by:
+            field.dataType = T.StringType()
+    # Empty text has no folder name of its own and would be read as NULL, which clean rows never hold.
+    table = read_partitioned(spark, path, written)
+    return table.select(*[F.coalesce(c, F.lit("")).alias(c) if c in partition_by else c for c in columns])
+
+
 # ---------------------------------------------------------------- stage 3: reports
 
 
@@ -187,7 +216,9 @@ def _grouped_report_stats(feature_table: DataFrame) -> DataFrame:
     )
 
 
-def analysis_reports_job(spark: SparkSession, feature_path: str, output_root: str) -> DataFrame:
+def analysis_reports_job(
+    spark: SparkSession, feature_path: str, output_root: str, partition_by: list[str] | None = None
+) -> DataFrame:
     """Write the eight reports under ``output_root`` and return ``(output_name, rows)`` of what was written.
 
     Three scans of the feature table serve all eight reports: one
@@ -195,9 +226,11 @@ def analysis_reports_job(spark: SparkSession, feature_path: str, output_root: st
     the correlation matrix (the top correlations are taken from the written
     matrix) and one filter for the high-risk list. The feature table is read
     with only the columns the reports use, so indicator columns are never read.
+    The high-risk list has the questionnaire columns that the table holds.
     """
-    needed = sorted(set(HIGH_RISK_COLUMNS + ["sleep_category", "age_group"]))
-    feature_table = spark.read.parquet(feature_path).select(*needed)
+    present = set(spark.read.parquet(feature_path).columns)
+    listed = [c for c in HIGH_RISK_COLUMNS if c in present]
+    feature_table = read_features(spark, feature_path, sorted({*listed, "sleep_category", "age_group"}), partition_by)
     work = os.path.join(output_root, "_work")
 
     grouped_path = write_table(_grouped_report_stats(feature_table), os.path.join(work, "grouped"))
@@ -222,7 +255,7 @@ def analysis_reports_job(spark: SparkSession, feature_path: str, output_root: st
     write_table(stats.correlation_matrix(feature_table, wb.MEASURES), outputs["correlation_matrix"])
     matrix = spark.read.parquet(outputs["correlation_matrix"])
     frames["depression_correlations"] = stats.top_from_matrix(matrix, wb.TARGET, wb.MEASURES, k=5)
-    frames["high_risk_students"] = cleaning.select_cohort(feature_table, wb.risk_rules()).select(*HIGH_RISK_COLUMNS)
+    frames["high_risk_students"] = cleaning.select_cohort(feature_table, wb.risk_rules()).select(*listed)
     for name, _ in REPORTS:
         if name != "correlation_matrix":
             write_table(frames[name], outputs[name])
@@ -240,15 +273,49 @@ def run_pipeline(spark: SparkSession, source_root: str, output_root: str, resume
     midway restarts at the first unfinished stage, and new input is never mixed
     with old results. Each stage replaces its own outputs.
     """
+    raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(source_root, wb.RESPONSES))
+    return _run_stages(spark, raw, _files_read(raw), output_root, resume)
+
+
+def run_from_csv(
+    spark: SparkSession,
+    path: str,
+    output_root: str,
+    names: Mapping[str, str],
+    partition_by: list[str] | None = None,
+    resume: bool = True,
+) -> DataFrame:
+    """The whole run on a headered CSV file or folder with its own column names.
+
+    ``names`` maps the file's column names to those of the questionnaire; they
+    may stand in any order beside others, which are not read. Every mapped
+    column must be filled in a clean row. A value that does not fit the type of its
+    column fails the run. The feature table has one folder per value of
+    ``partition_by``. Returns the row count of all ten outputs.
+    """
+    export = spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    types = {f.name: f.dataType for f in wb.RESPONSES_SCHEMA.fields}
+    raw = export.select(*[quoted(theirs).cast(types[ours]).alias(ours) for theirs, ours in names.items()])
+    source = f"{_files_read(export)} {sorted(names.items())} {partition_by}"
+    return _run_stages(spark, raw, source, output_root, resume, list(names.values()), partition_by)
+
+
+def _run_stages(
+    spark: SparkSession,
+    raw: DataFrame,
+    source: str,
+    output_root: str,
+    resume: bool,
+    required: list[str] = wb.REQUIRED_ANSWERS,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
     processed = os.path.join(output_root, PROCESSED)
     feature_path = os.path.join(output_root, FEATURES)
-    raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(source_root, wb.RESPONSES))
     stages = [
-        ("ingest", lambda: ingest_clean_job(spark, raw, output_root)),
-        ("features", lambda: feature_engineering_job(spark, processed, output_root)),
-        ("reports", lambda: analysis_reports_job(spark, feature_path, output_root)),
+        ("ingest", lambda: ingest_clean_job(spark, raw, output_root, required=required)),
+        ("features", lambda: feature_engineering_job(spark, processed, output_root, partition_by)),
+        ("reports", lambda: analysis_reports_job(spark, feature_path, output_root, partition_by)),
     ]
-    source = _files_read(raw)
     for name, job in stages:
         run = _finished_run(spark, output_root, name, source) if resume else None
         if run is None:
@@ -297,10 +364,10 @@ def partitioned_sink(
     for c in partition_by:
         cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         match = cond if match is None else match & cond
-    spread = F.col(spread_by) if spread_by else F.struct(*[F.col(c) for c in df.columns])
+    spread = F.col(spread_by) if spread_by else F.struct(*[quoted(c) for c in df.columns])
     sized = df.join(sizes, match, "inner")
     salt = F.pmod(F.xxhash64(spread), F.col("_files"))
-    clustered = sized.repartition(*keys, salt).select(*df.columns)
+    clustered = sized.repartition(*keys, salt).select(*[quoted(c) for c in df.columns])
     return write_table(clustered, path, partition_by=partition_by)
 
 

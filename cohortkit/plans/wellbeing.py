@@ -133,13 +133,13 @@ def age_group() -> Column:
     return assign_bands(F.col("age"), AGE_BANDS, AGE_FALLBACK)
 
 
-def answers_complete() -> Column:
+def answers_complete(required: list[str] = REQUIRED_ANSWERS) -> Column:
     """No NULL in a required answer and no NaN in a floating one."""
     types = {f.name: f.dataType for f in RESPONSES_SCHEMA.fields}
     from cohortkit.functions import is_missing
 
     out = F.lit(True)
-    for name in REQUIRED_ANSWERS:
+    for name in required:
         out = out & ~is_missing(F.col(name), types[name])
     return out
 
@@ -154,18 +154,18 @@ def sleep_valid(hours: Column | None = None) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), (value > F.lit(low)) & (value <= F.lit(high))).otherwise(F.lit(False))
 
 
-def is_clean() -> Column:
+def is_clean(required: list[str] = REQUIRED_ANSWERS) -> Column:
     """Row predicate on the raw table: complete answers and readable sleep hours in (0, 24]."""
-    return answers_complete() & sleep_valid()
+    return answers_complete(required) & sleep_valid()
 
 
-def clean(df: DataFrame) -> DataFrame:
+def clean(df: DataFrame, required: list[str] = REQUIRED_ANSWERS) -> DataFrame:
     """Clean rows of a raw table, all columns in order, ``sleep_duration`` as double.
 
     Repeated rows stay. Running it on its own output returns the same rows.
     """
     raw = df.withColumn("sleep_duration", F.col("sleep_duration").cast("string"))
-    return raw.where(is_clean()).withColumn("sleep_duration", sleep_hours())
+    return raw.where(is_clean(required)).withColumn("sleep_duration", sleep_hours())
 
 
 def with_features(df: DataFrame) -> DataFrame:

@@ -144,3 +144,30 @@ def test_ingest_profiles_equal_direct_profiles(spark, sf0001, tmp_path):
     assert_same_rows(spark_rows(summary), spark_rows(queries.numeric_summary(spark, sf0001)))
     top = spark.read.parquet(f"{out}/profile/top_values")
     assert_same_rows(spark_rows(top), spark_rows(profiling.top_values(queries.clean_responses(spark, sf0001))))
+
+
+# Made up for the test: an export with its own column names, another column order and a column that no report uses.
+EXPORT = """Remarks,City,Sleep Duration,Gender,Age,id,Depression,CGPA,Academic Pressure,Work Pressure,Financial Stress,Degree,Profession,Study Satisfaction
+x,Lorvik,5.0,Female,20,1,1,7.5,8.0,0.0,9.0,MSc,Student,2.0
+,"",7,Male,24,2,0,8.0,3.0,0.0,2.0,BSc,Student,4.0
+y,3.0, 9 ,Male,28,3,0,6.5,4.0,0.0,5.0,BSc,Student,3.0
+y,,8,Male,28,4,0,6.5,4.0,0.0,5.0,BSc,Student,3.0
+y,Lorvik,often,Male,28,5,0,6.5,4.0,0.0,5.0,BSc,Student,3.0
+"""
+OWN_NAMES = {
+    name: {"id": "response_id"}.get(name, name.lower().replace(" ", "_")) for name in EXPORT.split("\n")[0].split(",")[1:]
+}
+
+
+def test_csv_with_its_own_names_gives_all_outputs(spark, tmp_path):
+    source, out = tmp_path / "export.csv", str(tmp_path / "out")
+    source.write_text(EXPORT)
+    run = lambda: {r["output_name"]: r["rows"] for r in jobs.run_from_csv(spark, str(source), out, OWN_NAMES, ["city", "age_group"]).collect()}
+    counts = run()
+    assert len(counts) == 10 and counts["processed_data"] == counts["feature_engineered_data"] == 3
+    assert counts["high_risk_students"] == 1 and counts["correlation_matrix"] == 21
+    assert os.path.isdir(f"{out}/{jobs.FEATURES}/city=Lorvik/age_group=18-21")
+    cities = spark.read.parquet(os.path.join(out, dict(jobs.REPORTS)["city_degree_stats"]))
+    assert sorted((r["city"], r["avg_depression"]) for r in cities.collect()) == [("", 0.0), ("3.0", 0.0), ("Lorvik", 1.0)]
+    source.write_text("\n".join(EXPORT.split("\n")[:2]) + "\n")
+    assert run()["feature_engineered_data"] == 1

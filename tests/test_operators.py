@@ -219,3 +219,21 @@ def test_csv_with_schema_fails_on_malformed_lines(spark, tmp_out):
         fh.write("id,x\n1,2.0\nnot-a-number,3.0\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv(spark, path, T.StructType([T.StructField("id", T.IntegerType()), T.StructField("x", T.DoubleType())])).collect()
+
+
+def test_profile_counts_and_bounds_in_any_session_zone(spark):
+    # The second UTC time does not exist on New York clocks.
+    rows = [(1, 2.5, "b", 1_741_487_400_000_001), (1, float("nan"), "", 1_741_487_400_000_000), (None, -0.0, None, -1)]
+    table = spark.createDataFrame(rows, "n int, x double, s string, t long").withColumn("t", F.timestamp_micros("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = [tuple(r) for r in profiling.column_profile(table).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == [
+        ("n", 3, 1, 1, "1", "1"),
+        ("x", 3, 1, 2, "0.0", "2.5"),
+        ("s", 3, 1, 2, "", "b"),
+        ("t", 3, 0, 3, "1969-12-31T23:59:59.999999Z", "2025-03-09T02:30:00.000001Z"),
+    ]
