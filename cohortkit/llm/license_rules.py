@@ -20,11 +20,13 @@ SENTENCES = {
     "spdx license identifier apache 2 0": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "you may obtain a copy of the license at": "apache-copy",
+    "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-copy",
     "released under the mit license": "mit-notice",
     "licensed under the mit license": "mit-notice",
     "this project is licensed under the mit license": "mit-notice",
     "spdx license identifier mit": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied": "as-is",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "as-is",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-keep",
     "this work is licensed under the gnu general public license version 3": "gpl3-notice",
     "licensed under the gnu general public license version 3": "gpl3-notice",
@@ -33,6 +35,8 @@ SENTENCES = {
     "this program is free software": "gnu-free",
     "either version 2 of the license or at your option any later version": "gnu-2-or-later",
     "either version 3 of the license or at your option any later version": "gnu-3-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gnu-2-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gnu-3-or-later",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "licensed under cc by nc 4 0": "cc-by-nc-notice",
@@ -59,10 +63,11 @@ RULES = [
 def normalised(text: Column) -> Column:
     """Text in lower-case words with one blank between them, one sentence a line.
 
-    A sentence ends at a mark followed by white space, or at an empty line. Single
-    line breaks do not end it, as notices are wrapped.
+    A sentence ends at a mark followed by white space, or at a line without letters
+    and digits, such as an empty one or the bare ``#`` of a comment. Single line
+    breaks do not end it, as notices are wrapped.
     """
-    ended = F.regexp_replace(F.lower(text), r"[.;:!?]+[\"')]*\s+|\n\s*\n", "\u0001")
+    ended = F.regexp_replace(F.lower(text), r"[.;:!?]+[\"')]*\s+|\n[^a-z0-9\n]*\n", "\u0001")
     return F.regexp_replace(F.regexp_replace(ended, r"[^a-z0-9\u0001]+", " "), " ?\u0001 ?", "\n")
 
 

@@ -56,3 +56,58 @@ def test_licenses_need_their_sentences_in_order(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, (t, _) in texts.items()], "doc_id long, text string, licenses int")
     assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: x for i, (_, x) in texts.items()}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+MIT = """The MIT License (MIT)
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL = """Copyright (C) 2020 A. Writer
+
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def test_published_texts_and_headers(spark):
+    texts = {
+        MIT: ["MIT"],
+        GPL.format(":", ",", 3): ["GPL-3.0-or-later"],
+        GPL.format(";", ";", 2): ["GPL-2.0-or-later"],
+        GPL.format(";", ";", 3): ["GPL-3.0-or-later"],
+        APACHE: ["Apache-2.0"],
+    }
+    texts |= {re.sub("(?m)^", mark, text): licenses for text, licenses in texts.items() for mark in ("# ", " * ")}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
