@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.quality_rules import bind
-
 # Normalised sentence -> name. Versions are part of the sentence; see normalised().
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-notice",
@@ -90,13 +88,23 @@ def scan_licenses(
     # A notice may stand on a line of its own between lines without an end mark.
     lines = F.regexp_replace(text, r"(?im)^(.*licen[sc]e.*|.*redistributions.*|.*warranty.*|.*free software.*)$", "\n\n$1\n\n")
     hint = text.rlike(r"(?i)licen[sc]e|redistributions|warranty|free software|copyright notice")
-    units = F.transform(F.split(normalised(lines), "\n"), lambda u: F.trim(u))
-    whole = F.transform(F.split(normalised(text), "\n"), lambda u: F.trim(u))
-    name = lambda unit: F.try_element_at(known, unit)
-    found = lambda x: F.filter(F.transform(F.filter(x, lambda u: F.length(u) > 10), name), lambda n: n.isNotNull())
-    # Wrapped sentences are found in the whole text, lone lines in the cut one; the richer reading counts.
-    richer = lambda s: F.when(F.size(s["a"]) >= F.size(s["b"]), s["a"]).otherwise(s["b"])
-    names = F.when(hint, bind(F.struct(found(whole).alias("a"), found(units).alias("b")), richer))
+    nothing = F.array().cast("array<struct<place:int,name:string>>")
+
+    def found(reading: Column) -> Column:
+        """Known sentences and how many letters and digits stand before each, which is the same in every reading."""
+
+        def step(seen: Column, unit: Column) -> Column:
+            name = F.when(F.length(unit) > 10, F.try_element_at(known, F.trim(unit)))
+            hit = F.array(F.struct(seen["place"].alias("place"), name.alias("name")))
+            place = seen["place"] + F.length(F.replace(unit, F.lit(" "), F.lit("")))
+            return F.struct(place.alias("place"), F.when(name.isNotNull(), F.concat(seen["hits"], hit)).otherwise(seen["hits"]).alias("hits"))
+
+        start = F.struct(F.lit(0).alias("place"), nothing.alias("hits"))
+        return F.aggregate(F.split(normalised(reading), "\n"), start, step, lambda seen: seen["hits"])
+
+    # Wrapped sentences are found in the whole text, lone lines in the cut one; what both find counts once.
+    both = F.array_sort(F.array_union(found(text), found(lines)))
+    names = F.when(hint, F.transform(both, lambda hit: hit["name"]))
     scanned = docs.select(F.col(id_col), F.coalesce(names, F.array().cast("array<string>")).alias("sentences"))
     chain = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
     stated = [F.when(chain.rlike(".*".join(rf"\|{part}\|" for part in parts)), license) for license, parts in rules]

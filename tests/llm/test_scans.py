@@ -52,6 +52,7 @@ def test_licenses_need_their_sentences_in_order(spark):
         6: ("Licensed under CC BY-NC 4.0.\n\nThis work is licensed under the GNU General Public License, version 3.", ["CC-BY-NC-4.0", "GPL-3.0"]),
         7: (None, []),
         8: ("", []),
+        9: ("Licensed under the Apache License,\nVersion 2.0.\nReleased under the MIT License\nMore words", ["Apache-2.0", "MIT"]),
     }
     docs = spark.createDataFrame([(i, t, 0) for i, (t, _) in texts.items()], "doc_id long, text string, licenses int")
     assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: x for i, (_, x) in texts.items()}
