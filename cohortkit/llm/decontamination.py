@@ -6,18 +6,15 @@ passage of the text.
 
 1. An item within that distance keeps some of its eight-byte pieces. Where enough
    of them stand in a text at fitting places, an item-sized window is cut out.
-   This step loses no item of that distance.
-2. Windows and items are embedded by random walks that copy a character and then
-   stay or move on, so that strings with few edits agree at most places of the
-   result. Samples of these places are compared, as often as the target recall
-   asks for.
-3. Pairs that agree in a sample are confirmed by their edit distance.
+2. Each window is confirmed by its edit distance.
+
+Neither step loses an item within that distance.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -61,23 +58,10 @@ def edit_distance(item: bytes, text: bytes) -> int:
     return best
 
 
-def embed(strings: list[bytes], length: int, seed: int) -> np.ndarray:
-    """Random-walk embeddings of ``length`` places; every walk with a seed takes the same step at the same place and byte."""
-    steps = np.random.default_rng(seed).integers(0, 2, (length, 256), dtype=np.int64)
-    width = max(map(len, strings)) + 1
-    data = np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings), np.uint8).reshape(-1, width)
-    at, rows = np.zeros(len(strings), np.int64), np.arange(len(strings))
-    out = np.empty((len(strings), length), np.uint8)
-    for place in range(length):
-        out[:, place] = byte = data[rows, at]
-        at = np.minimum(at + steps[place, byte], width - 1)
-    return out
-
-
 class ItemIndex:
     """A block of items prepared for search in texts."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edits: float, recall: float, sampled: int = 3, seed: int = 5):
+    def __init__(self, items: list[tuple[int, bytes]], edits: float):
         self.items = items
         self.budget = np.array([int(edits * len(text)) for _, text in items])
         pieces = [(grams(text)[::GRAM], i) for i, (_, text) in enumerate(items)]
@@ -90,21 +74,13 @@ class ItemIndex:
         self.code, self.item, self.offset = self.code[order], self.item[order], self.offset[order]
         self.table = np.zeros(1 << SLOTS, bool)
         self.table[slot(self.code)] = True
-        # Agreement at the edit limit, from edited copies of the items, tells how many samples reach the recall.
-        rng = np.random.default_rng(seed)
         self.length = max(len(t) for _, t in items)
-        agreement = []
-        for (_, text), most in list(zip(items, self.budget, strict=True))[:50]:
-            edited = bytearray(text)
-            for _ in range(most):
-                at = int(rng.integers(len(edited)))
-                edited[at : at + int(rng.integers(2))] = bytes(rng.choice(list(text), int(rng.integers(2))).tolist())
-            a, b = embed([text, bytes(edited)], len(text), seed)
-            agreement.append((a == b).mean())
-        chance = max(0.02, min(agreement)) ** sampled
-        self.samples = rng.integers(0, 1 << 30, (math.ceil(math.log(1 - recall) / math.log(1 - min(chance, 0.999))), sampled))
-        self.seed = seed
-        self.embedded = {i: embed([text], len(text), seed)[0] for i, (_, text) in enumerate(items)}
+        # Short items can lose every piece. Of one part more than there are edits, one is left unedited.
+        self.parts = {}
+        for i, (codes, _) in enumerate(pieces):
+            if len(codes) <= (most := int(self.budget[i])):
+                text, cuts = items[i][1], [len(items[i][1]) * k // (most + 1) for k in range(most + 2)]
+                self.parts[i] = [text[a:b] for a, b in pairwise(cuts)]
 
     def windows(self, data: bytes) -> set[tuple[int, int]]:
         """Pairs of item and start where enough pieces of the item stand at fitting places."""
@@ -133,17 +109,16 @@ class ItemIndex:
         """Ids of the items found in a text."""
         by_item: dict[int, set[int]] = defaultdict(set)
         for item, start in self.windows(data):
-            by_item[item].add(max(0, start))
-        out = []
+            if item not in self.parts:
+                by_item[item].add(max(0, start))
+        short = (i for i, parts in self.parts.items() if any(part in data for part in parts))
+        out = [self.items[i][0] for i in short if edit_distance(self.items[i][1], data) <= self.budget[i]]
         for item, starts in by_item.items():
             name, text = self.items[item]
-            walks = embed([data[s : s + len(text)] for s in sorted(starts)], len(text), self.seed)
-            same = walks == self.embedded[item]
-            close = same[:, self.samples % len(text)].all(axis=2).any(axis=1)
-            most, near = int(self.budget[item]), np.array(sorted(starts))[close]
+            most, near = int(self.budget[item]), np.array(sorted(starts))
             # Starts close to one another belong to one passage and are confirmed together.
             for group in np.split(near, np.flatnonzero(np.diff(near) > 2 * most) + 1):
-                if len(group) and edit_distance(text, data[max(0, group[0] - most) : group[-1] + len(text) + most]) <= most:
+                if edit_distance(text, data[max(0, group[0] - most) : group[-1] + len(text) + most]) <= most:
                     out.append(name)
                     break
         return sorted(out)
@@ -157,7 +132,6 @@ def find_leaks(
     item_id: str = "item_id",
     item_text: str = "text",
     edits: float = 0.1,
-    recall: float = 0.999,
     block: int = 5_000,
 ) -> DataFrame:
     """Each row as ``doc`` with its id and ``leaked_items`` (sorted ids of benchmark items found in the text).
@@ -175,7 +149,7 @@ def find_leaks(
             if len(blocks[-1]) == block:
                 blocks.append([])
             blocks[-1].append((row.item, text))
-    shared = [spark.sparkContext.broadcast(ItemIndex(items, edits, recall)) for items in blocks if items]
+    shared = [spark.sparkContext.broadcast(ItemIndex(items, edits)) for items in blocks if items]
 
     @F.pandas_udf(f"array<{benchmark.schema[item_id].dataType.simpleString()}>")
     def search(texts: pd.Series) -> pd.Series:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from cohortkit.llm.decontamination import edit_distance, find_leaks
+from cohortkit.llm.decontamination import ItemIndex, edit_distance, find_leaks
 from cohortkit.llm.mixing import mix_sources
 
 
@@ -47,6 +47,21 @@ def test_leaks_with_edits(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_no_leak_at_the_edit_limit_is_lost():
+    rng = random.Random(4)
+    letters = lambda n: bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz ", k=n))
+    for length in (12, 22, 31, 45, 120, 300):
+        item = letters(length)
+        index = ItemIndex([(7, item)], 0.1)
+        for _ in range(100):
+            edited = bytearray(item)
+            for _ in range(length // 10):
+                at = rng.randrange(len(edited))
+                edited[at : at + rng.randint(0, 1)] = letters(rng.randint(0, 1))
+            assert index.leaks(letters(200) + edited + letters(200)) == [7]
+        assert index.leaks(letters(400)) == []
+
+
 def test_mixture_reaches_entropy_and_spreads_sources(spark):
     sizes = {"a": 6000, "b": 1500, "c": 400, None: 100}
     rows = [(i, "w " * (1 + i % 9), s) for s, n in sizes.items() for i in range(n)]
