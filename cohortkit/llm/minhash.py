@@ -103,7 +103,7 @@ def _members_in_doubt(members: DataFrame, labels: DataFrame, done: int) -> DataF
     return labelled.join(split, "bucket")
 
 
-def near_duplicates(
+def grouped_rows(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -113,16 +113,7 @@ def near_duplicates(
     rows: int = 5,
     seed: int = 17,
 ) -> DataFrame:
-    """Group documents whose shingle sets have a similarity of ``percent`` or more, directly or through others.
-
-    Returns the id, ``n_shingles``, ``component_id`` (the smallest id in the
-    group) and ``kept`` (true where that is the row's own id). At the defaults a pair
-    at the threshold misses all bands about twice in a million times. Null and empty texts
-    have no shingles and are linked with nothing. Equal texts form one group.
-    Rows that repeat an id are kept or dropped together; a null id is kept only
-    in a group without other ids.
-    Other columns are not read.
-    """
+    """The ``id``, ``row`` key, number of shingles ``n`` and ``group`` (null without shingles) of every row."""
     factors = np.random.default_rng(seed).integers(0, 1 << 63, bands * rows // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,12 +180,35 @@ def near_duplicates(
             labels = connected_components(links)
         done, step = done + step, step * 4
 
-    grouped = (
+    return (
         sketches.select("id", "row", "n", "digest")
         .join(sets.select("digest", "node"), "digest", "left")
         .join(labels, "node", "left")
         .withColumn("group", F.coalesce("component", "node"))
     )
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    percent: int = 75,
+    bands: int = 48,
+    rows: int = 5,
+    seed: int = 17,
+) -> DataFrame:
+    """Group documents whose shingle sets have a similarity of ``percent`` or more, directly or through others.
+
+    Returns the id, ``n_shingles``, ``component_id`` (the smallest id in the
+    group) and ``kept`` (true where that is the row's own id). At the defaults a pair
+    at the threshold misses all bands about twice in a million times. Null and empty texts
+    have no shingles and are linked with nothing. Equal texts form one group.
+    Rows that repeat an id are kept or dropped together; a null id is kept only
+    in a group without other ids.
+    Other columns are not read.
+    """
+    grouped = grouped_rows(docs, id_col, text_col, words, percent, bands, rows, seed)
     first = grouped.filter("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     smallest = F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return grouped.join(first, "group", "left").select(
@@ -203,3 +217,20 @@ def near_duplicates(
         smallest.alias("component_id"),
         F.col("id").eqNullSafe(smallest).alias("kept"),
     )
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: exactly one row of each group, and all rows without words.
+
+    The row with the smallest id stays, one with a null id only where no other has
+    one. Rows with the same id are told apart by their texts; of rows that share
+    both, any one stays.
+    """
+    grouped = grouped_rows(docs, id_col, text_col)
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    chosen = grouped.filter("group is not null").groupBy("group").agg(F.min(order)["row"].alias("_row")).select("_row")
+    chosen = chosen.unionByName(grouped.filter("group is null").select(F.col("row").alias("_row")))
+    # Rows without words are no copies of one another, so each has a number of its own.
+    wordless = ~F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keyed = docs.withColumns({"_row": row_key(id_col, text_col), "_own": F.when(wordless, F.monotonically_increasing_id())})
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row", "_own"]).select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import queries
 from cohortkit.llm.decontamination import find_leaks
-from cohortkit.llm.minhash import near_duplicates
+from cohortkit.llm.minhash import one_of_each_group
 from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.quality_rules import judge_quality
 from cohortkit.runtime import new_output_root
@@ -24,8 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

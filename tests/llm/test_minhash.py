@@ -6,7 +6,7 @@ import random
 import re
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.minhash import near_duplicates
+from cohortkit.llm.minhash import near_duplicates, one_of_each_group
 
 
 def shingle_set(text):
@@ -60,3 +60,14 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, x) for x in range(90, 100)] + [(7, 7), (200, 200), (3, 2)]
     out = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert out == {**dict.fromkeys(range(21), 0), **dict.fromkeys(range(90, 101), 90)}
+
+
+def test_exactly_one_row_of_each_group_stays(spark):
+    prose = lambda seed: " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=80))
+    a, b, c, d = map(prose, range(4))
+    near = f"{a} end"
+    rows = [(1, a), (1, a), (2, a), (1, near), (None, b), (None, b), (None, c), (5, c), (None, d), (6, d), (6, d), (7, None), (7, None), (None, " ")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string").repartition(3)
+    out = [(r.doc_id, {near: a}.get(r.text, r.text), r.source) for r in one_of_each_group(docs).collect()]
+    expected = [(1, a), (None, b), (5, c), (6, d), (7, None), (7, None), (None, " ")]
+    assert sorted(out, key=str) == sorted(((*r, "x") for r in expected), key=str)
