@@ -72,7 +72,8 @@ def fit_filter(
 
     Counts of address words cover all rows. The lexicon, which every task holds,
     has at most ``lexicon_size`` of them, the most frequent. Addresses whose host
-    holds an unwanted word are the first class, all others the second.
+    holds an unwanted word are the first class, all others the second; the words
+    of host and path count for the class of their address.
     """
     host, path = host_and_path(F.col(url_col))
     seen = pages.select(host.alias("host"), path.alias("path"))
@@ -90,13 +91,12 @@ def fit_filter(
     unknown = math.log(total) / 2 + 1
 
     @F.pandas_udf("array<string>")
-    def segment(hosts: pd.Series) -> pd.Series:
-        found = {h: [w for p in pieces(h, "") for w in split_words(p, cost, unknown)] for h in set(hosts)}
-        return hosts.map(found)
+    def segment(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([[w for p in pieces(h, q) for w in split_words(p, cost, unknown)] for h, q in zip(hosts, paths, strict=True)], dtype=object)
 
-    bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))
-    by_host = seen.groupBy("host").count().select(segment("host").alias("words"), "count")
-    tokens = by_host.select(bad.alias("bad"), F.explode("words").alias("word"), "count").groupBy("word")
+    bad = F.arrays_overlap(segment("host", F.lit("")), F.array(*map(F.lit, unwanted)))
+    by_address = seen.groupBy("host", "path").count().select(bad.alias("bad"), segment("host", "path").alias("words"), "count")
+    tokens = by_address.select("bad", F.explode("words").alias("word"), "count").groupBy("word")
     counts = tokens.agg(F.sum(F.when(F.col("bad"), F.col("count"))).alias("bad"), F.sum("count").alias("all"))
     # The seeds count once more in their own class, so that a table without unwanted sites still has a model.
     weights = {w: [1.0, 0.0] for w in unwanted} | {w: [0.0, 1.0] for w in ordinary}

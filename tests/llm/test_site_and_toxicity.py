@@ -32,6 +32,13 @@ def test_rules_hosts_and_learned_verdicts(spark):
     assert filter_urls(pages.limit(0), RULES, fit_filter(pages.limit(0))).count() == 0
 
 
+def test_words_of_paths_are_evidence(spark):
+    urls = [f"http://casino{i}.example.org/roulette/{i}" for i in range(40)] + [f"http://news{i}.example.org/weekly/{i}" for i in range(60)]
+    pages = spark.createDataFrame([*enumerate(urls), (100, "http://zq.example.org/roulette/"), (101, "http://zq.example.org/weekly/")], "page_id long, url string")
+    out = {r.page_id: r.score for r in filter_urls(pages, {}, fit_filter(pages)).filter("page_id >= 100").collect()}
+    assert out[100] > out[101] + 2
+
+
 def test_most_probable_split():
     assert split_words("freebetsnow", {"free": 3.0, "bets": 4.0, "now": 3.0, "be": 2.0}, 5.0) == ["free", "bets", "now"]
     assert split_words("", {"a": 1.0}, 5.0) == []
