@@ -39,6 +39,16 @@ def test_words_of_paths_are_evidence(spark):
     assert out[100] > out[101] + 2
 
 
+def test_rare_words_keep_their_weight_on_a_large_table(spark):
+    letters = "abcdefghij"
+    name = lambda i: "q" + "".join(letters[int(d)] for d in f"{i:05}")
+    # Every common host stands there twice, so that the words of the last pages are the rarest.
+    urls = [f"http://{name(i // 2)}.example.org/" for i in range(44_000)] + ["http://casino.example.org/zzroulette/", "http://zq.example.org/zzroulette/", "http://zq.example.org/"]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    out = [r.score for r in filter_urls(pages, {}, fit_filter(pages)).filter("page_id >= 44001").orderBy("page_id").collect()]
+    assert out[0] > out[1] + 1
+
+
 def test_most_probable_split():
     assert split_words("freebetsnow", {"free": 3.0, "bets": 4.0, "now": 3.0, "be": 2.0}, 5.0) == ["free", "bets", "now"]
     assert split_words("", {"a": 1.0}, 5.0) == []
