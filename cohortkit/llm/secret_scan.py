@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.frames import row_key
 from cohortkit.llm.quality_rules import bind
 
 # Kind -> pattern, the group whose length counts, and the least length.
@@ -76,16 +77,18 @@ def train_ratio(samples: DataFrame) -> list[float]:
     return [math.log(share(True, i) / share(False, i)) for i in range(SIDE**2)]
 
 
-def labelled_samples(docs: DataFrame, text_col: str = "text", sample_rows: int = 5_000) -> DataFrame:
+def labelled_samples(docs: DataFrame, text_col: str = "text", sample_rows: int = 5_000, id_col: str = "doc_id") -> DataFrame:
     """Training strings: digests in the usual spellings as secrets, words and identifiers made of words as ordinary.
 
-    The words come from at most ``sample_rows`` texts.
+    The words come from about ``sample_rows`` whole texts, chosen by a hash of their
+    rows, so that the order of rows and files does not matter.
     """
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = [digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 20))]
     secrets = spark.range(5_000).select(F.explode(F.array(*random)).alias("string"), F.lit(True).alias("is_secret"))
-    words = docs.limit(sample_rows).select(F.slice(F.regexp_extract_all(F.col(text_col), F.lit("[A-Za-z]{2,}"), F.lit(0)), 1, 400).alias("w"))
+    chosen = docs.filter(F.pmod(row_key(id_col, text_col), F.lit(max(1, docs.count()))) < sample_rows)
+    words = chosen.select(F.regexp_extract_all(F.col(text_col), F.lit("[A-Za-z]{2,}"), F.lit(0)).alias("w"))
     joined = lambda f: F.transform("w", lambda x, i: f(x, F.coalesce(F.get("w", i + 1), F.lit("id"))))
     shapes = [
         F.col("w"),

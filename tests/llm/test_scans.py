@@ -38,6 +38,16 @@ def test_random_strings_are_told_from_identifiers(spark, sf0001):
     assert scan_secrets(docs.limit(0), ratio).count() == 0
 
 
+def test_identifiers_come_from_whole_texts_in_any_order(spark):
+    rows = [(i, "start " + "word " * 500 + ("early" if i < 200 else "late")) for i in range(400)]
+    drawn = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        words = labelled_samples(docs, sample_rows=40).filter("string in ('early', 'late')").groupBy("string").count()
+        drawn.append({r[0]: r[1] for r in words.collect()})
+    assert drawn[0] == drawn[1] and set(drawn[0]) == {"early", "late"}
+
+
 def test_licenses_need_their_sentences_in_order(spark):
     bsd = [
         "Redistributions of source code must retain the above copyright\n notice, this list of conditions and the following disclaimer.",
