@@ -232,5 +232,6 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chosen = chosen.unionByName(grouped.filter("group is null").select(F.col("row").alias("_row")))
     # Rows without words are no copies of one another, so each has a number of its own.
     wordless = ~F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    keyed = docs.withColumns({"_row": row_key(id_col, text_col), "_own": F.when(wordless, F.monotonically_increasing_id())})
-    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row", "_own"]).select(*docs.columns)
+    own = F.when(wordless, F.monotonically_increasing_id())
+    keyed = docs.select(F.struct("*").alias("_doc"), row_key(id_col, text_col).alias("_row"), own.alias("_own"))
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row", "_own"]).select("_doc.*")

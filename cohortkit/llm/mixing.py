@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cohortkit.llm.frames import cut_lineage, row_key
+from cohortkit.operators.joins import broadcast_if_small
 
 PARTS = 16
 
@@ -74,16 +75,17 @@ def mix_sources(
     max_repeats: float = 4.0,
     block_tokens: int = 1_000_000,
     seed: int = 3,
-    buckets: int = 256,
+    bucket_tokens: int = 2_000_000,
 ) -> DataFrame:
-    """The mixture: ids with ``source``, ``tokens``, ``repeat``, ``block`` and ``place``, a row for each use of a document.
+    """The mixture: ids with ``row``, ``source``, ``tokens``, ``repeat``, ``block`` and ``place``, a row for each use of a document.
 
     The mixture has about as many tokens as ``docs``. A source with weight for n
     and a half of its own size appears n times whole and once as a random half, so
     that rich sources give up documents: this is a sampling operator. ``block``
     numbers blocks of about ``block_tokens``; within a block ``place`` is the
     order. A null source is a source of its own. Texts without words count as one
-    token. Repeated rows are documents of their own.
+    token. Repeated rows are documents of their own; ``row`` is a hash of id and text that they share.
+    ``bucket_tokens`` is about how much of a source one task puts in order.
     """
     tokens = F.greatest(F.lit(1), word_count(F.col(text_col)))
     # A struct takes a null source as a value like any other.
@@ -91,20 +93,26 @@ def mix_sources(
     rows = cut_lineage(rows)
     totals = cut_lineage(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     everything = totals.agg(F.sum("tokens")).first()[0]
-    columns = [F.col("id").alias(id_col), F.col(f"source.{source_col}").alias("source"), "tokens"]
+    columns = [F.col("id").alias(id_col), "row", F.col("source")[source_col].alias("source"), "tokens"]
     if not everything:
         return rows.select(*columns, *(F.lit(0).cast(t).alias(c) for c, t in (("repeat", "int"), ("block", "long"), ("place", "double"))))
     exponent = find_exponent(totals, entropy_share, max_repeats)
     power = F.pow(F.col("tokens") / everything, F.lit(exponent))
     scale = totals.agg(F.sum(power)).first()[0]
     # How often each source is read: its share of the budget over its own tokens.
-    reads = totals.select("source", F.col("tokens").alias("size"), (power / scale * everything / F.col("tokens")).alias("reads"))
+    reads = totals.select(
+        "source",
+        F.col("tokens").alias("size"),
+        (power / scale * everything / F.col("tokens")).alias("reads"),
+        F.ceil(F.col("tokens") / bucket_tokens).alias("buckets"),
+    )
 
     # A random order within each source. Places are running sums of tokens: first over buckets of
-    # the order, then inside each bucket, so that a large source is not sorted in one task.
+    # the order, then inside each bucket, so that a large source is not sorted in one task. The list of
+    # sources is copied to the tasks if it is short, so that a large source is not gathered in one either.
     repeat = F.explode(F.sequence(F.lit(0), F.ceil("reads").cast("int") - 1))
-    drawn = rows.join(reads, "source").select("*", repeat.alias("repeat"))
-    drawn = drawn.withColumn("key", F.xxhash64("row", "repeat", F.lit(seed))).withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    drawn = rows.join(broadcast_if_small(reads), "source").select("*", repeat.alias("repeat"))
+    drawn = drawn.withColumn("key", F.xxhash64("row", "repeat", F.lit(seed))).withColumn("bucket", F.pmod("key", "buckets"))
     stretch = Window.partitionBy("source", "repeat").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = drawn.groupBy("source", "repeat", "bucket").agg(F.sum("tokens").alias("n"))
     bases = sums.select("source", "repeat", "bucket", F.coalesce(F.sum("n").over(stretch), F.lit(0)).alias("base"))

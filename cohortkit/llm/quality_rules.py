@@ -9,11 +9,13 @@ changes the work, never the verdict.
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.frames import SPACES, cut_lineage
+from cohortkit.llm.frames import SPACES, cut_lineage, row_key
 
 WINDOW = 5
 
@@ -60,18 +62,19 @@ def repeated_words(hashes: Column) -> Column:
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row as ``doc``, its id, the text (null becomes empty) and its measures: words, characters in words, symbols, repeated lines and words."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # Words and hashes are columns of their own, as each is used more than once.
-    hashed = rows.withColumn("words", words_of(F.col("text"))).withColumn("runs", run_hashes(F.col("words")))
+    # A filter on the verdict is pushed below these columns and repeats their expressions, so a text that
+    # is split inside a function of each word would be split again for every word. Bound values are not.
+    repeats = bind(words_of(F.col("text")), lambda words: bind(run_hashes(words), repeated_words))
     text, lines = F.col("text"), F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    return hashed.select(
+    return rows.select(
         "doc",
         id_col,
         "text",
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         count_of(text, "#*$%&|<>").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.size("words").cast("long").alias("n_words"),
-        repeated_words(F.col("runs")).alias("n_repeat_words"),
+        F.size(words_of(text)).cast("long").alias("n_words"),
+        repeats.alias("n_repeat_words"),
     )
 
 
@@ -94,9 +97,14 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = 2_000) -> list[str]:
-    """Names of the rules by texts rejected for each second of work, as found on at most ``sample_rows`` rows."""
-    sample = cut_lineage(measured.drop("doc").limit(sample_rows))
+def order_rules(docs: DataFrame, rules: dict[str, Column], id_col: str, text_col: str, sample_rows: int = 2_000) -> list[str]:
+    """Names of the rules by texts rejected for each second of work, as found on at most ``sample_rows`` rows.
+
+    The rows are chosen by a hash before anything is measured, so only they are measured.
+    """
+    part = min(1.0, 1.2 * sample_rows / max(1, docs.count()))
+    chosen = docs.filter(F.pmod(row_key(id_col, text_col), F.lit(1 << 30)) <= F.lit(int(part * (1 << 30)))).limit(sample_rows)
+    sample = cut_lineage(measure(chosen, id_col, text_col).drop("doc"))
 
     def trial(rule: Column) -> tuple[float, int]:
         start = time.perf_counter()
@@ -117,16 +125,20 @@ def judge_quality(
 ) -> DataFrame:
     """Measures and verdict of every text.
 
-    Returns the row itself as ``doc``, its id, the measures, ``base_failed``, ``rejected_by`` (the rule that
-    applied first, null if none did or the base rule had failed) and ``kept``.
+    Returns the row itself as ``doc``, its id, the measures, ``base_failed``, ``rejected_by`` (the first of
+    ``rules`` that applies, in their given order; null if none does or the base rule had failed) and ``kept``.
     Null and empty texts fail the base rule. Each row is judged by itself, so
     repeated rows and ids make no difference.
     """
     rules = default_rules() if rules is None else rules
     measured = measure(docs, id_col, text_col)
-    verdict = F.when(base_failed(), None)
-    for name in order_rules(measured, rules, sample_rows) if rules else []:
-        verdict = verdict.when(rules[name], name)
+    verdict = F.lit(None).cast("string")
+    if rules:
+        # The cascade stops at its first hit. Only rejected rows go through the rules again, for a name that
+        # does not depend on how long the trials took.
+        order = order_rules(docs, rules, id_col, text_col, sample_rows)
+        rejected = reduce(or_, (F.coalesce(rules[name], F.lit(False)) for name in order))
+        verdict = F.when(~base_failed() & rejected, F.coalesce(*(F.when(rule, name) for name, rule in rules.items())))
     return measured.select(
         *(c for c in measured.columns if c != "text"), base_failed().alias("base_failed"), verdict.alias("rejected_by")
     ).withColumn("kept", F.expr("not base_failed and rejected_by is null"))

@@ -52,12 +52,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return minhash.near_duplicates(_table(spark, root, "documents"))
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` to token files in a fresh shared folder and describe each document as read back from them."""
+def tokenized(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Write ``docs`` to token files in a fresh shared folder and describe each document as read back from them.
+
+    The files follow the ``order`` columns, or the document ids.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         tokenizer = file.read()
     folder = new_output_root(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer, END_OF_TEXT)
+    token_files.write_token_files(docs, folder, tokenizer, END_OF_TEXT, order=order)
 
     @F.pandas_udf("long")
     def checksum(ids: pd.Series) -> pd.Series:
@@ -126,4 +129,4 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Documents of a mixture in which small sources weigh more than they do in the corpus."""
-    return mixing.mix_sources(_table(spark, root, "documents"))
+    return mixing.mix_sources(_table(spark, root, "documents")).drop("row")

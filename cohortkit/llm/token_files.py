@@ -12,7 +12,7 @@ import itertools
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -82,9 +82,16 @@ def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", dtype: str = "<u4"
+    docs: DataFrame,
+    folder: str,
+    tokenizer_json: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    dtype: str = "<u4",
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the ids of all texts, in ascending order of document id, and return the table of shards.
+    """Write the ids of all texts, in ascending order of document id or of the ``order`` columns, and return the table of shards.
 
     Each text is followed by ``end_id``; a null or empty text has only that.
     Documents without an id come first; rows that share an id stand side by side,
@@ -120,9 +127,12 @@ def write_token_files(
             yield pd.DataFrame({"part": [part], "name": [name], "documents": [count], "tokens": [start], "dtype": [dtype]})
 
     source = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        *(F.col(c).alias(f"by{i}") for i, c in enumerate(order or ())),
     )
-    ordered = source.repartitionByRange("id").sortWithinPartitions("id", "text")
+    keys = [f"by{i}" for i in range(len(order or ()))] + ["id"]
+    ordered = source.repartitionByRange(*keys).sortWithinPartitions(*keys, "text").select("id", "text")
     schema = "part int, name string, documents long, tokens long, dtype string"
     # One short row for each file: the sums over them give each file its base.
     shards = sorted(map(tuple, ordered.mapInPandas(write, schema).collect()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -48,5 +49,20 @@ def test_verdict_does_not_depend_on_the_order_of_rules(spark):
     assert judge_quality(docs, rules={"none": F.lit(False)}).filter("kept").count() == 3
 
 
+def test_kept_texts_of_any_length_are_filtered_in_linear_time(spark):
+    words = " ".join(f"someword{i}" for i in range(200_000))
+    docs = spark.createDataFrame([(i, f"{i} {words}") for i in range(4)], "doc_id long, text string")
+    start = time.monotonic()
+    assert judge_quality(docs).filter("kept").count() == 4
+    assert time.monotonic() - start < 60
+
+
+def test_named_rule_is_the_first_given(spark):
+    docs = spark.createDataFrame([(1, "A # B! " + " ".join(f"W{i}" for i in range(20)))], "doc_id long, text string")
+    rules = {"marks": F.col("text").contains("!"), "symbols": F.col("n_symbols") > 0}
+    assert judge_quality(docs, rules=rules).first().rejected_by == "marks"
+    assert judge_quality(docs, rules=dict(reversed(rules.items()))).first().rejected_by == "symbols"
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
