@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import queries
 from cohortkit.llm.decontamination import find_leaks
+from cohortkit.llm.frames import row_key
 from cohortkit.llm.minhash import one_of_each_group
 from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.quality_rules import judge_quality
@@ -34,15 +35,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the source weights ask for: some not at all, some several times."""
-    uses = mix_sources(docs).groupBy(F.col("doc_id").alias("used_id")).agg(F.count_distinct("repeat").alias("uses"))
-    chosen = docs.join(uses, F.col("doc_id").eqNullSafe(F.col("used_id")))
-    return chosen.withColumn("uses", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int")))).select(*docs.columns)
+    """Documents as often as the source weights ask for, in the order of the mixture: its blocks hold all sources by weight."""
+    mixture = mix_sources(docs).select(F.col("row").alias("_row"), "block", "place")
+    # Copies of a whole row are alike, so one of them stands for all uses of any.
+    texts = docs.select(row_key("doc_id", "text").alias("_row"), F.struct("*").alias("_doc")).dropDuplicates(["_row"])
+    return texts.join(mixture, "_row").orderBy("block", "place", "_row").select("_doc.*")
+
+
+# Where a row stands in the files that hold the table; files are numbered in the order of a sorted write.
+STORED_ORDER = ["_metadata.file_name", "_metadata.row_index"]
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of the final corpus, and what they hold of each document."""
-    return queries.tokenized(docs)
+    """Token files of the final corpus in its stored order, and what they hold of each document."""
+    return queries.tokenized(docs, STORED_ORDER)
 
 
 STAGES = [
