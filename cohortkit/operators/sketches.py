@@ -26,7 +26,8 @@ def _exact_key(name: str, data_type: T.DataType):
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         # -0.0 and 0.0 are one value; every NaN is one value.
         return F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
-    return c.cast("string")
+    # The sketch passes over empty text, so every text gets a character in front.
+    return F.concat(F.lit("="), c.cast("string"))
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 16) -> DataFrame:

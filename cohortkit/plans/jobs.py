@@ -164,37 +164,6 @@ def read_features(spark: SparkSession, path: str, columns: list[str], partition_
 # ---------------------------------------------------------------- stage 3: reports
 
 
-def reports(feature_table: DataFrame) -> dict[str, DataFrame]:
-    """The eight report frames of a feature table, keyed by output name."""
-    target = stats.target_correlations(feature_table, wb.TARGET, wb.MEASURES)
-    return {
-        "depression_by_demographics": stats.grouped_mean_sd(
-            feature_table, ["age_group", "profession"], [("depression", "avg_depression", "stddev_depression")]
-        ),
-        "academic_performance": stats.grouped_mean_sd(
-            feature_table, ["sleep_category"], [("cgpa", "avg_cgpa", "stddev_cgpa")]
-        ),
-        "correlation_matrix": stats.correlation_matrix(feature_table, wb.MEASURES),
-        "depression_correlations": stats.top_by_magnitude(target, k=5),
-        "city_degree_stats": stats.grouped_mean_sd(
-            feature_table, ["city", "degree"], [("depression", "avg_depression", "stddev_depression")]
-        ),
-        "demographic_stress": stats.grouped_mean_sd(
-            feature_table, ["age_group", "gender"], [("stress_index", "avg_stress_index", "stddev_stress_index")]
-        ),
-        "sleep_performance": stats.grouped_mean_sd(
-            feature_table,
-            ["sleep_category"],
-            [
-                ("academic_pressure", "avg_academic_pressure", None),
-                ("work_pressure", "avg_work_pressure", None),
-                ("cgpa", "avg_cgpa", None),
-            ],
-        ),
-        "high_risk_students": cleaning.select_cohort(feature_table, wb.risk_rules()).select(*HIGH_RISK_COLUMNS),
-    }
-
-
 # The four groupings of the grouped reports, computed in one aggregate.
 REPORT_GROUPINGS = [["age_group", "profession"], ["sleep_category"], ["city", "degree"], ["age_group", "gender"]]
 

@@ -192,18 +192,6 @@ def high_risk() -> Column:
     return cleaning.all_rules(risk_rules())
 
 
-def profile(raw: DataFrame) -> dict[str, DataFrame]:
-    """Quality profile of a raw table: missing counts (raw and clean rows), top values and numeric summary of the clean rows."""
-    from cohortkit.operators import profiling
-
-    cleaned = clean(raw)
-    return {
-        "missing_counts": profiling.missing_counts(raw, stages={"raw": F.lit(True), "clean": is_clean()}),
-        "top_values": profiling.top_values(cleaned, k=5),
-        "numeric_summary": profiling.numeric_summary(cleaned),
-    }
-
-
 def featurize(df: DataFrame, categories: dict[str, list[str]] | None = None) -> DataFrame:
     """Feature table of a clean table: bands, stress index, scaled measures and indicators.
 

@@ -18,14 +18,18 @@ def test_approx_distinct_within_bounds(spark, sf001):
     got = {r.column_name: r.estimate for r in queries.approx_distinct_values(spark, sf001).collect()}
     assert list(got) == wb.COLUMNS
     for f in raw.schema.fields:
-        key = sketches._exact_key(f.name, f.dataType)
-        exact = raw.where(key.isNotNull()).select(key.alias("k")).distinct().count()
+        exact = raw.where(F.col(f.name).isNotNull()).select(f.name).distinct().count()
         if exact <= 100:
             assert got[f.name] == exact, f.name
         else:
             assert abs(got[f.name] - exact) <= 0.05 * exact, f.name
 
 
+def test_approx_distinct_counts_empty_text(spark):
+    rows = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "x string")
+    assert sketches.approx_distinct(rows).first().estimate == 3
+
+
 def test_heavy_hitters_find_frequent_values(spark, sf001):
     raw = wb.read_responses(spark, sf001)
     got = {(r.column_name, r.value): r.estimate for r in queries.approx_top_values(spark, sf001).collect()}
