@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import quoted
@@ -233,3 +233,20 @@ def top_from_matrix(matrix: DataFrame, target: str, columns: Sequence[str], k: i
         F.col("correlation"),
     ).select("column1", position.alias("position"), "correlation")
     return top_by_magnitude(candidates, k)
+
+
+def standardized_rates(counts: DataFrame, unit: str, stratum: Sequence[str], rows: str, events: str) -> DataFrame:
+    """Per ``unit`` its rows, its crude event rate and its rate standardised to the strata of all units together.
+
+    ``counts`` holds ``rows`` and ``events`` per unit and stratum, one row each. A
+    unit's rates per stratum are averaged with the stratum's rows in all units as
+    weights, over the strata that the unit has. If all units had the same mix, both rates would be equal.
+    """
+    weight = F.sum(rows).over(Window.partitionBy(*[quoted(c) for c in stratum]))
+    weighted = counts.withColumn("_weight", weight)
+    rate = F.col(events) / F.col(rows)
+    return weighted.groupBy(quoted(unit)).agg(
+        F.sum(rows).alias("responses"),
+        (F.sum(events) / F.sum(rows)).alias("crude_rate"),
+        (F.sum(F.col("_weight") * rate) / F.sum("_weight")).alias("standardized_rate"),
+    )

@@ -353,22 +353,26 @@ def features_for_sink(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental upload loading
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def loaded_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The processed table of an incremental load: data of committed loads only.
+def committed(spark: SparkSession, root: str, table: str, log: str) -> DataFrame | None:
+    """Rows of ``table`` written by finished loads, with their ``load`` number; ``log`` lists these loads.
 
-    A data folder whose ledger entry was never written (a load stopped
-    between the two writes) is ignored and overwritten by the next load.
+    Loads are numbered in order, so what a stopped load left behind has a higher
+    number than any finished one. It is not read, and the next load replaces it.
     """
-    ledger = _read_or_none(spark, f"{table_root}/_ledger")
-    data = _read_or_none(spark, f"{table_root}/data")
-    if ledger is None or data is None:
+    finished, rows = read_or_none(spark, f"{root}/{log}"), read_or_none(spark, f"{root}/{table}")
+    if finished is None or rows is None:
         return None
-    commits = ledger.select("load").distinct()
-    return data.join(F.broadcast(commits), "load", "left_semi").drop("load")
+    return rows.where(F.col("load") <= finished.agg(F.max("load")).first()[0])
+
+
+def loaded_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The processed table of an incremental load: data of committed loads only."""
+    data = committed(spark, table_root, "data", "_ledger")
+    return data and data.drop("load")
 
 
 def incremental_ingest(
@@ -387,7 +391,7 @@ def incremental_ingest(
     is written first to its own folder (replaced on a retry) and the ledger
     entry last, so a stop at any point leaves either a complete load or none.
     """
-    ledger = _read_or_none(spark, f"{table_root}/_ledger")
+    ledger = read_or_none(spark, f"{table_root}/_ledger")
     pending = batches.select("batch_id", "uploaded_at")
     if until is not None:
         pending = pending.where(F.col("uploaded_at") <= F.lit(until))

@@ -16,6 +16,7 @@ from cohortkit.functions.text import canonical
 from cohortkit.operators import cleaning, corrections, dedupe, features, joins, models, profiling, quality, sketches, stats
 from cohortkit.plans import jobs
 from cohortkit.plans import wellbeing as wb
+from cohortkit.plans.history import first_copies
 from cohortkit.runtime import new_output_root
 from cohortkit.sources import table_path, write_table
 
@@ -429,8 +430,7 @@ def degree_level_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def corrected_responses(spark: SparkSession, root: str) -> DataFrame:
     """One row per response (its earliest arrival) with the winning corrections applied."""
-    base = dedupe.pick_per_key(wb.read_responses(spark, root), ["response_id"], [F.col("received_at")], largest=False)
-    return corrections.apply_corrections(base, wb.read_corrections(spark, root), wb.CORRECTABLE)
+    return corrections.apply_corrections(first_copies(spark, root), wb.read_corrections(spark, root), wb.CORRECTABLE)
 
 
 def corrected_reports(spark: SparkSession, root: str) -> DataFrame:
