@@ -611,20 +611,24 @@ def one_hot_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix.select("response_id", "batch_id", *numeric, "gender_vector", "city_vector", "features")
 
 
+def first_clean_copies(raw: DataFrame) -> DataFrame:
+    """One clean row per response, the copy that arrived first (then the smaller upload id)."""
+    return dedupe.pick_per_key(wb.clean(raw), ["response_id"], [F.col("received_at"), F.col("batch_id")], largest=False)
+
+
+def classifier_answers(responses: DataFrame, *others: str) -> DataFrame:
+    """The answers that the classifier sees, text without case and outer spaces, with the id, the label and ``others``."""
+    text = [F.lower(F.trim(F.col(c))).alias(c) for c in CLASSIFIER_TEXT]
+    return responses.select("response_id", "depression", *others, *CLASSIFIER_NUMERIC, *text)
+
+
 def depression_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression on clean answers; held-out responses (id divisible by 5) scored.
 
     One row per response id (copies are identical answers). The model and the
     held-out scores are written under a fresh output folder.
     """
-    clean = clean_responses(spark, root)
-    one_each = dedupe.pick_per_key(clean, ["response_id"], [F.col("received_at")], largest=False)
-    prepared = one_each.select(
-        "response_id",
-        "depression",
-        *CLASSIFIER_NUMERIC,
-        *[F.lower(F.trim(F.col(c))).alias(c) for c in CLASSIFIER_TEXT],
-    )
+    prepared = classifier_answers(first_clean_copies(wb.read_responses(spark, root)))
     held_out = F.pmod(F.col("response_id"), F.lit(5)) == 0
     model = models.train_classifier(prepared.where(~held_out), "depression", CLASSIFIER_NUMERIC, CLASSIFIER_TEXT)
     out = new_output_root(spark, "classifier")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import queries
+from cohortkit.plans import history, history_sql, queries, releases, releases_sql, summaries
 from cohortkit.plans.reference_sql import REFERENCE
 from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import duck_for
+from tests.conftest import data_dir, duck_for
 
 # Queries whose library function has another name than the query itself.
 FUNCTIONS = {
@@ -48,3 +48,23 @@ def test_odd_tables_match_reference_sql(spark, odd, name):
     actual = spark_rows(getattr(queries, name)(spark, odd))
     expected = duck_for(odd).execute(REFERENCE[name]).fetchall()
     assert_same_rows(actual, expected)
+
+
+LATER = history_sql.REFERENCE | releases_sql.REFERENCE
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LATER))
+def test_history_and_release_queries_match_reference_sql(spark, name, scale):
+    module = next(m for m in (history, releases, summaries) if hasattr(m, name))
+    result = getattr(module, name)(spark, data_dir(scale))
+    expected = duck_for(data_dir(scale)).execute(LATER[name])
+    assert result.columns == [c[0] for c in expected.description]
+    assert_same_rows(spark_rows(result), expected.fetchall())
+
+
+def test_students_reached_within_five_percent(spark, sf001):
+    exact = {r[:3]: r[3] for r in duck_for(sf001).execute(releases_sql.STUDENTS_REACHED_EXACT_SQL).fetchall()}
+    got = {tuple(r)[:3]: r.students for r in summaries.student_reach_by_period(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
