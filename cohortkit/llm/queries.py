@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import (
     decontamination,
+    language_id,
+    lexical_search,
     license_rules,
     minhash,
     mixing,
@@ -130,3 +132,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Documents of a mixture in which small sources weigh more than they do in the corpus."""
     return mixing.mix_sources(_table(spark, root, "documents")).drop("row")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document by a model trained on two thirds of the labelled ones."""
+    docs, held_out = _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit_language_id(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
