@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.runtime import checkpoint_root
+from cohortkit.runtime import checkpoint_root, new_output_root
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -20,6 +20,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Shelf:
+    """Tables written in between by one run of an operator, in a fresh shared folder, each removed once it has served.
+
+    Written tables cut the lineage as checkpoints do, but are compressed and read by column.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.paths = spark, new_output_root(spark, name), []
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the written table."""
+        path = f"{self.root}/{len(self.paths)}"
+        df.write.option("compression", "zstd").parquet(path)
+        self.paths.append(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        table.shelf_path = path
+        return table
+
+    def remove(self, *tables: DataFrame | None) -> None:
+        """Delete tables that ``put`` returned; nothing may read them any more."""
+        for table in tables:
+            path = getattr(table, "shelf_path", None)
+            if path in self.paths:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A number for one row of a text table, also where ids are null or repeat; copies of a whole row share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import hashing
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.frames import cut_lineage, row_key
+from cohortkit.llm.frames import Shelf, row_key
 
 BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
 
@@ -128,18 +128,22 @@ def grouped_rows(
                 out.append((len(items), digest, band_keys(signature(items, factors), bands)))
             yield batch.assign(**dict(zip(("n", "digest", "keys"), map(list, zip(*out, strict=True)), strict=True)))
 
+    shelf = Shelf(docs.sparkSession, "near-duplicates")
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    sketches = cut_lineage(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>"))
+    sketches = shelf.put(source.mapInPandas(sketch, f"id {kind}, row long, n long, digest binary, keys array<long>"))
 
     # Documents with equal sets count as one from here on.
-    sets = sketches.filter("n > 0").groupBy("digest").agg(F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("n", "keys")))
-    sets = cut_lineage(sets)
-    banded = sets.select("node", "n", F.explode("keys").alias("bucket"))
+    filled = sketches.filter("n > 0")
+    sets = shelf.put(filled.groupBy("digest").agg(F.min("row").alias("node")))
+    one_each = filled.join(sets, "digest").filter("row = node").dropDuplicates(["node"])
+    banded = shelf.put(one_each.select("node", "n", F.explode("keys").alias("bucket")))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    met = cut_lineage(banded.join(shared, "bucket"))
+    met = shelf.put(banded.join(shared, "bucket"))
+    shelf.remove(banded)
     # A document that meets many others is likely to be the one that the others were copied from.
-    members = cut_lineage(met.drop("size").join(met.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
+    members = shelf.put(met.drop("size").join(met.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
+    shelf.remove(met)
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,36 +153,41 @@ def grouped_rows(
             )
 
     wanted = members.select(F.col("node").alias("row")).distinct()
-    texts = source.select("row", "text").join(wanted, "row", "left_semi")
-    items = cut_lineage(texts.mapInPandas(full_sets, "node long, items array<long>, parity array<long>")).dropDuplicates(["node"])
+    # Copies of a whole row share its key; one of them has the set of all.
+    texts = source.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
+    items = shelf.put(texts.mapInPandas(full_sets, "node long, items array<long>, parity array<long>"))
 
     # First each document meets the leader of its buckets with the most meetings, which settles most groups.
     leaders = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).alias("leader"))
     tried = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader")["node"].alias("leader")).filter("node != leader")
-    tried = cut_lineage(tried.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
-    links = cut_lineage(similar_pairs(tried, items, percent))
-    labels = connected_components(links)
+    tried = shelf.put(tried.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
+    links = shelf.put(similar_pairs(tried, items, percent))
+    labels = connected_components(links, shelf)
     # Then the first members of each bucket that still holds several components meet all others in it,
     # more of them each time, until no bucket has two members that could be linked and have not met.
     by_meetings = "row_number() over (partition by bucket order by meetings desc, node)"
     doubtful = _members_in_doubt(members.withColumn("place", F.lit(1)), labels, 0).drop("component", "place")
-    doubtful = doubtful.withColumn("place", F.expr(by_meetings)).drop("meetings")
-    doubtful = cut_lineage(doubtful.join(items.select("node", "parity"), "node"))
+    doubtful = shelf.put(doubtful.withColumn("place", F.expr(by_meetings)).drop("meetings"))
+    shelf.remove(members)
+    parity = items.select("node", "parity")
     done, step = 0, 8
-    while not (left := cut_lineage(_members_in_doubt(doubtful, labels, done))).isEmpty():
-        heads = left.filter(F.col("place").between(done + 1, done + step))
+    while not (left := shelf.put(_members_in_doubt(doubtful, labels, done))).isEmpty():
+        heads = left.filter(F.col("place").between(done + 1, done + step)).join(parity, "node")
         heads = heads.select("bucket", *(F.col(c).alias(f"head_{c}") for c in ("node", "n", "place", "component", "parity")))
         sizes = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
         open_ = f"place > head_place and component != head_component and {sizes}"
-        met = left.join(heads, "bucket").filter(open_).filter(may_be_similar(percent))
+        met = left.join(parity, "node").join(heads, "bucket").filter(open_).filter(may_be_similar(percent))
         pairs = met.select(F.greatest("node", "head_node").alias("a"), F.least("node", "head_node").alias("b")).distinct()
-        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+        pairs = shelf.put(pairs.join(tried, ["a", "b"], "left_anti"))
+        shelf.remove(left)
         tried = tried.unionByName(pairs)
-        more = cut_lineage(similar_pairs(pairs, items, percent))
+        more = shelf.put(similar_pairs(pairs, items, percent))
         if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = connected_components(links)
+            links, last = links.unionByName(more), labels
+            labels = connected_components(links, shelf)
+            shelf.remove(last)
         done, step = done + step, step * 4
+    shelf.remove(left, doubtful, items)
 
     return (
         sketches.select("id", "row", "n", "digest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +63,14 @@ def tokenized(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         tokenizer = file.read()
     folder = new_output_root(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer, END_OF_TEXT, order=order)
+    # The vocabulary has fewer than 65,536 entries, so two bytes hold an id.
+    token_files.write_token_files(docs, folder, tokenizer, END_OF_TEXT, dtype="<u2", order=order)
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+    def checksums(ids: pd.Series, start: np.ndarray, tokens: list[np.ndarray]) -> pd.DataFrame:
+        sums = [zlib.crc32(t.astype("<u4").tobytes()) for t in tokens]
+        return pd.DataFrame({"doc_id": ids, "start": start, "n_tokens": list(map(len, tokens)), "ids_crc32": sums})
 
-    documents = token_files.read_token_files(docs.sparkSession, folder)
-    return documents.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return token_files.map_token_files(docs.sparkSession, folder, checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_documents(spark: SparkSession, root: str) -> DataFrame:

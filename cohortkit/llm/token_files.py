@@ -12,6 +12,7 @@ import itertools
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 NO_ID = np.iinfo(np.int64).min
 
 
-# A Latin word, with or without a mark behind it: in Unicode's composed form as it stands, lower-cased letter by letter.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A Latin word, with or without marks behind it: in Unicode's composed form as it stands, lower-cased letter by letter.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(MARKS)}]*)")
 
 
 def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[list[str]], list[np.ndarray]]:
@@ -34,7 +36,7 @@ def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[
 
     Such a tokenizer encodes each word alike wherever it stands, so every
     distinct word is encoded once and then looked up. If a trial on the first
-    words shows that it also lower-cases and takes letters as one piece, plain
+    words shows that it also lower-cases and takes letters, and marks, as one piece, plain
     words go straight to its merge table, which is several times faster.
     ``cached_words`` bounds the memory of the lookup. Neither changes the ids.
     """
@@ -46,9 +48,10 @@ def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[
     latin = {c: tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)} if tokenizer.pre_tokenizer else {}
 
     def piece(text: str) -> bytes:
-        if text not in pieces:
-            pieces[text] = np.array([t.id for t in merge(text.lower().translate(latin))], "<u4").tobytes()
-        return pieces[text]
+        found = pieces.get(text)
+        if found is None:
+            found = pieces[text] = array("I", [t.id for t in merge(text if text.isascii() else text.translate(latin))]).tobytes()
+        return found
 
     def whole(words: list[bytes]) -> list[bytes]:
         encodings = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
@@ -56,7 +59,10 @@ def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[
 
     def plain(word: bytes) -> bytes | None:
         match = PLAIN_WORD.fullmatch(word.decode())
-        return match and b"".join(piece(x) for x in match.groups() if x)
+        if match is None:
+            return None
+        letters, marks = match.groups()
+        return piece(letters.lower()) + piece(marks) if marks else piece(letters.lower())
 
     trial: list[bool] = []
 
@@ -68,7 +74,7 @@ def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[
             pieces.clear()
         new = list(set(itertools.chain.from_iterable(words)).difference(known))
         if new and not trial:
-            probe = [*new[:2_000], "Straße,".encode(), "ÉTÉ!?".encode()]
+            probe = [*new[:2_000], "Straße,".encode(), "ÉTÉ!?".encode(), f"a{MARKS}".encode()]
             trial.append(all(plain(w) in (None, ids) for w, ids in zip(probe, whole(probe), strict=True)))
         if trial and trial[0]:
             known.update((w, ids) for w in new if (ids := plain(w)) is not None)
@@ -107,6 +113,7 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
         encode, start, count = word_encoder(tokenizer_json), 0, 0
+        largest = np.iinfo(dtype).max
         store.create_dir(root, recursive=True)
         with (
             store.open_output_stream(f"{root}/{name}.bin") as tokens,
@@ -116,9 +123,11 @@ def write_token_files(
             for batch in batches:
                 for at in range(0, len(batch), 500):
                     block = batch[at : at + 500]
-                    encoded = [np.append(x, np.uint32(end_id)).astype(dtype) for x in encode(block["text"].tolist())]
+                    encoded = [np.append(x, np.uint32(end_id)) for x in encode(block["text"].tolist())]
+                    if max(x.max() for x in encoded) > largest:
+                        raise ValueError(f"an id does not fit {dtype}")
                     ends = start + np.cumsum([len(x) for x in encoded], dtype="<i8")
-                    tokens.write(np.concatenate(encoded).tobytes())
+                    tokens.write(np.concatenate(encoded).astype(dtype).tobytes())
                     offsets.write(np.append(start, ends[:-1]).astype("<i8").tobytes())
                     ids.write(block["id"].to_numpy("<i8").tobytes())
                     start, count = int(ends[-1]), count + len(block)
@@ -143,8 +152,13 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/shards")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder of token files: id, start (ids of all documents before it) and its ids."""
+def map_token_files(
+    spark: SparkSession, folder: str, describe: Callable[[pd.Series, np.ndarray, list[np.ndarray]], pd.DataFrame], schema: str
+) -> DataFrame:
+    """What ``describe`` makes of the documents of a folder of token files, a thousand at a time.
+
+    It gets their ids, where they start (ids of all documents before each) and their token ids, mapped from the file.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -159,10 +173,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for at in range(0, len(ids), 1_000):
                 edges = offsets[at : at + 1_001]
                 data = np.frombuffer(tokens.read_at(int(edges[-1] - edges[0]) * width, int(edges[0]) * width), shard.dtype)
-                texts = np.split(data.astype(np.int64), edges[1:-1] - edges[0])
                 block = pd.Series(ids[at : at + 1_000], dtype="Int64")
-                yield pd.DataFrame({"doc_id": block.mask(block == NO_ID), "start": shard.base + edges[:-1], "ids": texts})
+                yield describe(block.mask(block == NO_ID), shard.base + edges[:-1], np.split(data, edges[1:-1] - edges[0]))
 
     shards = spark.read.parquet(f"{folder}/shards")
     # One task for each shard.
-    return shards.repartitionByRange(max(1, shards.count()), "part").mapInPandas(read, "doc_id long, start long, ids array<long>")
+    return shards.repartitionByRange(max(1, shards.count()), "part").mapInPandas(read, schema)
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document of a folder of token files: id, start (ids of all documents before it) and its ids."""
+
+    def whole(ids: pd.Series, start: np.ndarray, tokens: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": ids, "start": start, "ids": [t.astype(np.int64) for t in tokens]})
+
+    return map_token_files(spark, folder, whole, "doc_id long, start long, ids array<long>")
