@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from cohortkit.llm import hashing
 from cohortkit.llm.frames import cut_lineage, row_key, whole_groups
 
+# Suffixes that a task holds at once.
+SORTED_AT_ONCE = 400_000
+
 
 def find_anchors(data: np.ndarray, length: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of one text: positions, hashes of the cores, hashes of the surroundings."""
@@ -100,13 +103,30 @@ def repeated_starts(core: np.ndarray, left: list[bytes], right: list[bytes], rea
     for i, (a, b) in enumerate(zip(left, right, strict=True)):
         data[i * span + reach - len(a) : i * span + reach + len(b)] = np.frombuffer(a + b, np.uint8)
     prefix = hashing.prefix_hashes(data)
+    # Starts at different distances before the core never match, so the suffixes are sorted for some distances at a time.
+    number = np.unique(core, return_inverse=True)[1]
+    far, close = np.full(n, -1), np.full(n, reach + 1)
+    step = max(1, SORTED_AT_ONCE // max(1, n))
+    for first in range(0, reach + 1, step):
+        distances = np.arange(first, min(first + step, reach + 1))
+        owner, back = _repeated_suffixes(data, prefix, number, lefts, rights, distances, reach)
+        np.maximum.at(far, owner, back)
+        np.minimum.at(close, owner, back)
+    return far, np.where(far < 0, -1, close)
+
+
+def _repeated_suffixes(
+    data: np.ndarray, prefix: np.ndarray, core: np.ndarray, lefts: np.ndarray, rights: np.ndarray, distances: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places and distances before their cores of suffixes that agree with another one for ``reach`` bytes around the core."""
+    n, span = len(core), 2 * reach
     # One suffix for each start; the core, being equal, is left out of the comparison.
-    back = np.tile(np.arange(reach + 1), n)
-    owner = np.repeat(np.arange(n), reach + 1)
+    back = np.tile(distances, n)
+    owner = np.repeat(np.arange(n), len(distances))
     fits = (back <= lefts[owner]) & (reach - back <= rights[owner])
     back, owner = back[fits], owner[fits]
     at = owner * span + reach - back
-    group = np.unique(core, return_inverse=True)[1][owner] * (reach + 1) + back
+    group = core[owner] * (reach + 1) + back
 
     # Only suffixes whose first bytes have a twin's hash can repeat, and of each place only the outermost two count.
     mark = hashing.mix(hashing.span_hashes(prefix, at, at + reach) + hashing.mix(group.astype(np.uint64)))
@@ -133,10 +153,7 @@ def repeated_starts(core: np.ndarray, left: list[bytes], right: list[bytes], rea
     proven = [(rows[at[a[x]]] == rows[at[b[x]]]).all(axis=1) for x in np.array_split(near, len(near) // 50_000 + 1)]
     near = near[np.concatenate(proven)]
     hits = np.concatenate([a[near], b[near]])
-    far, close = np.full(n, -1), np.full(n, reach + 1)
-    np.maximum.at(far, owner[hits], back[hits])
-    np.minimum.at(close, owner[hits], back[hits])
-    return far, np.where(far < 0, -1, close)
+    return owner[hits], back[hits]
 
 
 def removed_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -192,7 +209,7 @@ def repeated_intervals(texts: DataFrame, length: int, core: int, crowded: int) -
     busy = sides.groupBy("core").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > crowded).select("core")
 
     def sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(batches, "core", 4_000):
+        for frame in whole_groups(batches, "core", 2_000):
             far, close = repeated_starts(frame["core"].to_numpy(), list(frame["left"]), list(frame["right"]), reach)
             copied = frame["n"].to_numpy() > 1
             far, close = np.where(copied, reach, far), np.where(copied, 0, close)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from cohortkit.llm import suffix_dedup
 from cohortkit.llm.suffix_dedup import remove_repeats
 
 
@@ -58,3 +60,14 @@ def test_rows_without_ids_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_suffixes_sorted_in_portions_give_the_same_repeats(monkeypatch):
+    rng = random.Random(6)
+    core = np.sort(np.array([rng.randrange(12) for _ in range(80)]))
+    left, right = ([bytes(rng.choices(b"ab", k=rng.randint(0, 6))) for _ in core] for _ in range(2))
+    whole = suffix_dedup.repeated_starts(core, left, right, 6)
+    assert (whole[0] >= 0).any() and (whole[0] < 0).any()
+    monkeypatch.setattr(suffix_dedup, "SORTED_AT_ONCE", 160)
+    for x, y in zip(whole, suffix_dedup.repeated_starts(core, left, right, 6), strict=True):
+        assert (x == y).all()
