@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,13 +59,25 @@ def _mark(spark: SparkSession, root: str, stage: str, source: str, run: str | No
     marker.write.mode("overwrite").parquet(f"{root}/_stages/{stage}")
 
 
-def _finished_run(spark: SparkSession, root: str, stage: str, source: str) -> str | None:
-    """The finished run of a stage that read ``source``, if there is one."""
+def _marker(spark: SparkSession, root: str, stage: str, source: str) -> Row | None:
+    """The note of a stage, if it read ``source``."""
     try:
         marker = spark.read.schema("source string, run string").parquet(f"{root}/_stages/{stage}").first()
     except AnalysisException:
         return None
-    return marker["run"] if marker and marker["source"] == source else None
+    return marker if marker and marker["source"] == source else None
+
+
+def _finished_run(spark: SparkSession, root: str, stage: str, source: str) -> str | None:
+    """The finished run of a stage that read ``source``, if there is one."""
+    marker = _marker(spark, root, stage, source)
+    return marker and marker["run"]
+
+
+def _under_way(spark: SparkSession, root: str, stage: str, source: str) -> bool:
+    """Whether a run of a stage on ``source`` was begun and not finished."""
+    marker = _marker(spark, root, stage, source)
+    return marker is not None and marker["run"] is None
 
 
 def _files_read(table: DataFrame) -> str:
@@ -293,10 +305,39 @@ def _run_stages(
             run = uuid.uuid4().hex
             _mark(spark, output_root, name, source, run)
         source = run
-    outputs = [(PROCESSED, processed), (FEATURES, feature_path)] + [
-        (name, os.path.join(output_root, relative)) for name, relative in REPORTS
-    ]
-    return row_counts(spark, outputs)
+    return row_counts(spark, _outputs(output_root))
+
+
+def _outputs(output_root: str) -> list[tuple[str, str]]:
+    """Name and folder of each of the ten outputs."""
+    written = [(PROCESSED, PROCESSED), (FEATURES, FEATURES), *REPORTS]
+    return [(name, os.path.join(output_root, relative)) for name, relative in written]
+
+
+def withdraw_students(spark: SparkSession, source_root: str, output_root: str, students: DataFrame) -> DataFrame:
+    """Write all outputs of ``run_pipeline`` under ``output_root`` anew without the given students (``student_id``).
+
+    Scaled measures, indicator columns and reports change with every row, so all
+    stages run again on the other students' responses; the profiles beside the
+    tables are replaced as well. The responses themselves stay as they are. A
+    stopped removal goes on at its first unfinished stage, and a finished one is
+    not repeated. Later runs need the same request again. Returns the row count of
+    each output before and after.
+    """
+    raw = spark.read.schema(wb.RESPONSES_SCHEMA).parquet(table_path(source_root, wb.RESPONSES))
+    gone = students.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+    request = gone.agg(F.count("*"), F.sum(F.xxhash64("student_id").cast("decimal(38,0)"))).first()
+    source = f"{_files_read(raw)} without {request[0]}:{request[1]}" if request[0] else _files_read(raw)
+    counted = f"{output_root}/_stages/rows_before"
+    # A removal that was stopped has changed some outputs already, so its first counts stand.
+    if not _under_way(spark, output_root, "withdrawal", source):
+        write_table(row_counts(spark, _outputs(output_root)), counted)
+        _mark(spark, output_root, "withdrawal", source, None)
+    rest = raw.join(joins.broadcast_if_small(gone), "student_id", "left_anti").select(*wb.COLUMNS)
+    after = _run_stages(spark, rest, source, output_root, resume=True)
+    _mark(spark, output_root, "withdrawal", source, uuid.uuid4().hex)
+    before = spark.read.parquet(counted).withColumnRenamed("rows", "rows_before")
+    return before.join(after.withColumnRenamed("rows", "rows_after"), "output_name")
 
 
 # ---------------------------------------------------------------- side tables
