@@ -122,3 +122,90 @@ def test_published_texts_and_headers(spark):
     texts |= {re.sub("(?m)^", mark, text): licenses for text, licenses in texts.items() for mark in ("# ", " * ")}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.licenses for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+{0}. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by A. Writer.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted{0}
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE.
+"""
+ISC_TERMS = ", provided that the above\ncopyright notice and this permission notice appear in all copies."
+LESSER = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+AFFERO = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ECLIPSE = """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/
+"""
+ZLIB = """1. The origin of this software must not be misrepresented; you must not
+   claim that you wrote the original software.
+2. Altered source versions must be plainly marked as such, and must not be
+   misrepresented as being the original software.
+"""
+
+
+def test_catalogue_of_licenses(spark):
+    cases = [
+        (BSD, ["BSD-2-Clause"]),
+        (BSD + BSD_NAMES.format(3), ["BSD-3-Clause"]),
+        (BSD + BSD_ADVERTISING + BSD_NAMES.format(4), ["BSD-4-Clause"]),
+        # Two licences in one file, the shorter one first and last.
+        (BSD + "\n" + BSD + BSD_NAMES.format(3), ["BSD-2-Clause", "BSD-3-Clause"]),
+        (BSD + BSD_NAMES.format(3) + "\n" + BSD, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (ISC.format(ISC_TERMS), ["ISC"]),
+        (ISC.format("."), ["0BSD"]),
+        (LESSER, ["LGPL-2.1-or-later"]),
+        (AFFERO, ["AGPL-3.0-or-later"]),
+        (MOZILLA, ["MPL-2.0"]),
+        (ECLIPSE, ["EPL-2.0"]),
+        (ZLIB, ["Zlib"]),
+        ("This is free and unencumbered software released into the public domain.\n", ["Unlicense"]),
+        ("Distributed under the Boost Software License, Version 1.0. (See the file beside this one.)", ["BSL-1.0"]),
+        ("This Font Software is licensed under the SIL Open Font License, Version 1.1.\n", ["OFL-1.1"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {", ["GPL-3.0-or-later"]),
+        ("# SPDX-License-Identifier: GPL-2.0-only\n\nimport os", ["GPL-2.0-only"]),
+        ("/* SPDX-License-Identifier: BSD-3-Clause */\n", ["BSD-3-Clause"]),
+        ("x\n" * 200_000 + "Released under the MIT License.\n" + "y " * 200_000, ["MIT"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)] * 2, "doc_id long, text string")
+    assert [(r.doc_id, r.licenses) for r in scan_licenses(docs).orderBy("doc_id").collect()] == [(i, x) for i, (_, x) in enumerate(cases) for _ in range(2)]
+
+
+def test_own_catalogue_of_short_sentences(spark):
+    docs = spark.createDataFrame([(1, "Go on. Free beer!\nAsk me."), (2, "free beer for all")], "doc_id long, text string")
+    out = scan_licenses(docs, sentences={"free beer": "beer", "ask me": "ask"}, rules=[("Beer", ["beer", "ask"])]).orderBy("doc_id")
+    assert [(r.sentences, r.licenses) for r in out.collect()] == [(["beer", "ask"], ["Beer"]), ([], [])]
