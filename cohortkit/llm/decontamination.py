@@ -14,6 +14,7 @@ Neither step loses an item within that distance.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -111,8 +112,15 @@ class ItemIndex:
         for item, start in self.windows(data):
             if item not in self.parts:
                 by_item[item].add(max(0, start))
-        short = (i for i, parts in self.parts.items() if any(part in data for part in parts))
-        out = [self.items[i][0] for i in short if edit_distance(self.items[i][1], data) <= self.budget[i]]
+        out, padded = [], b" " + data + b" "
+        for i, parts in self.parts.items():
+            name, text = self.items[i]
+            if len(text) < GRAM:
+                # A few letters stand inside many words, so these items must be words of the text.
+                if b" " + text + b" " in padded:
+                    out.append(name)
+            elif any(part in data for part in parts) and edit_distance(text, data) <= self.budget[i]:
+                out.append(name)
         for item, starts in by_item.items():
             name, text = self.items[item]
             most, near = int(self.budget[item]), np.array(sorted(starts))
@@ -137,23 +145,26 @@ def find_leaks(
     """Each row as ``doc`` with its id and ``leaked_items`` (sorted ids of benchmark items found in the text).
 
     The benchmark is a stated set of queries: it is searched in blocks of
-    ``block`` items, and one block at a time is held by each task. Items shorter
-    than eight bytes are not searched for; equal items are all reported. Null and
-    empty texts hold none. Each row is judged by itself.
+    ``block`` items, all of which each task holds. Items shorter than eight bytes
+    count where they stand between blanks; empty ones are in no text; equal items are
+    all reported. Null and empty texts hold none. Each row is judged by itself.
     """
     spark = docs.sparkSession
     rows = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).filter("item is not null and text is not null")
     blocks: list[list[tuple[int, bytes]]] = [[]]
     for row in rows.distinct().toLocalIterator():
-        if len(text := plain(row.text)) >= GRAM:
+        if text := plain(row.text):
             if len(blocks[-1]) == block:
                 blocks.append([])
             blocks[-1].append((row.item, text))
-    shared = [spark.sparkContext.broadcast(ItemIndex(items, edits)) for items in blocks if items]
+    # Plain values are shared, not objects of this package, which the executors need not have.
+    shared = spark.sparkContext.broadcast([items for items in blocks if items])
 
     @F.pandas_udf(f"array<{benchmark.schema[item_id].dataType.simpleString()}>")
-    def search(texts: pd.Series) -> pd.Series:
-        found = ([item for index in shared for item in index.value.leaks(data)] for data in map(plain, texts))
-        return pd.Series([sorted(set(items)) for items in found], dtype=object)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        indexes = [ItemIndex(items, edits) for items in shared.value]
+        for texts in batches:
+            found = ([item for index in indexes for item in index.leaks(data)] for data in map(plain, texts))
+            yield pd.Series([sorted(set(items)) for items in found], dtype=object)
 
     return docs.select(F.struct("*").alias("doc"), F.col(id_col), search(F.col(text_col)).alias("leaked_items"))

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
+import cohortkit
 from cohortkit.llm.decontamination import ItemIndex, edit_distance, find_leaks
 from cohortkit.llm.mixing import mix_sources
 
@@ -47,6 +52,30 @@ def test_leaks_with_edits(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Say  YES\nnow"), (2, "yesterday it was"), (3, "yes"), (4, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "yes"), (6, "yes  now"), (7, "YES"), (8, "say yes no"), (9, " ")], "item_id long, text string")
+    out = {r.doc_id: r.leaked_items for r in find_leaks(docs, benchmark).collect()}
+    assert out == {1: [5, 6, 7, 8], 2: [], 3: [5, 7], 4: []}
+
+
+def test_workers_need_no_installed_library():
+    # The library is found by the driver alone: neither the working folder nor the search path of the workers holds it.
+    code = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+from cohortkit.llm.decontamination import find_leaks
+rows = spark.createDataFrame([(1, "one long passage of a test")], "doc_id long, text string")
+print([r.leaked_items for r in find_leaks(rows, rows.withColumnRenamed("doc_id", "item_id")).collect()])
+"""
+    root = str(Path(cohortkit.__file__).parents[1])
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code, root], cwd="/", env=env, capture_output=True, text=True, timeout=120)
+    assert done.stdout.strip().endswith("[[1]]"), done.stderr[-2000:]
+
+
 def test_no_leak_at_the_edit_limit_is_lost():
     rng = random.Random(4)
     letters = lambda n: bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz ", k=n))
