@@ -124,6 +124,12 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 2_
     return w[:-1], float(w[-1])
 
 
+def inverse_root(table: np.ndarray) -> np.ndarray:
+    """Inverse square root of the kernel between the landmarks; it turns similarities to them into Nystroem's coordinates."""
+    values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
+    return vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 4_000, landmarks: int = 64) -> dict:
     """Train on labelled texts: at most ``sample_rows`` of each class, chosen by a hash of the text.
 
@@ -137,8 +143,11 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     words = choose_landmarks(sample["text"].tolist(), toxic, landmarks)
     if not words:
         return {"landmarks": [], "weights": np.zeros(0), "bias": -1.0, "scale": 1.0}
-    weights, bias = fit_svm(describe(sample["text"].tolist(), landmark_table(words)), toxic)
-    return {"landmarks": words, "weights": weights, "bias": bias, "scale": 3.0}
+    table = landmark_table(words)
+    root = inverse_root(table)
+    weights, bias = fit_svm(describe(sample["text"].tolist(), table) @ root, toxic)
+    # Scoring applies the root and the weights in one product.
+    return {"landmarks": words, "weights": root @ weights, "bias": bias, "scale": 3.0}
 
 
 def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

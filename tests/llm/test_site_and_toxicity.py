@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cohortkit.llm.toxicity import fit_toxicity, score_toxicity
+import numpy as np
+
+from cohortkit.llm.toxicity import fit_toxicity, inverse_root, landmark_table, score_toxicity
 from cohortkit.llm.url_filter import filter_urls, fit_filter, split_words
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -73,3 +75,10 @@ def test_insults_with_gaps_on_held_out_texts(spark):
     out = {r.doc_id: r.score >= 0.5 for r in score_toxicity(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
     assert out == {1: True, 2: True, 3: False, 4: False, 5: False}
     assert score_toxicity(labelled.limit(0), fit_toxicity(labelled.limit(0))).count() == 0
+
+
+def test_coordinates_keep_the_kernel_of_the_landmarks():
+    table = landmark_table(["idiot", "worthless", "scumbag", "idiotic"])
+    kernel = table.T @ table
+    coordinates = kernel @ inverse_root(table)
+    assert np.allclose(coordinates @ coordinates.T, kernel, atol=1e-4)
