@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cohortkit.llm import suffix_dedup
 from cohortkit.llm.suffix_dedup import remove_repeats
+from cohortkit.runtime import checkpoint_root
 
 
 def brute_force(texts, length):
@@ -58,6 +60,20 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, len(r.kept)) for r in out) == [(0, 0), (0, 0), (0, 5), (3, 0)]
 
 
+def test_surroundings_leave_the_disk_once_sorted(spark):
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    shared = prose(900)
+    texts = [prose(400) + shared + prose(400) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = Path(checkpoint_root(spark).removeprefix("file:"))
+    used = lambda: sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
+    before = used()
+    cut = remove_repeats(docs)
+    assert used() - before < sum(map(len, texts)) / 4
+    assert cut.filter("length(kept) between 790 and 800").count() == 400
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
