@@ -86,6 +86,19 @@ def test_kmeans_segments_are_a_fixed_point(spark, sf0001):
             assert math.isclose(r[f"c_{name}"], c[name], abs_tol=1e-6)
 
 
+def test_segments_deal_points_into_bounded_tasks(spark, sf001, monkeypatch):
+    held, find = [], models.kmeans_fixed_point
+
+    def watched(points, *args, **kwargs):
+        held.extend(r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect())
+        return find(points, *args, **kwargs)
+
+    monkeypatch.setattr(models, "kmeans_fixed_point", watched)
+    monkeypatch.setattr(queries, "POINTS_PER_TASK", 1_000, raising=False)
+    sizes = [r["size"] for r in queries.respondent_segments(spark, sf001).collect()]
+    assert max(held) <= 1_000 and sum(held) == sum(sizes) == queries.clean_responses(spark, sf001).count()
+
+
 def test_classifier_held_out_auc(spark, sf001):
     scores = queries.depression_classifier(spark, sf001)
     ids = scores.select("response_id").collect()
