@@ -83,6 +83,16 @@ def test_feature_table_scaled_columns_in_unit_range(pipeline, spark):
     assert [r["s"] for r in sums] == [1]
 
 
+def test_feature_table_is_written_by_several_tasks_per_core(spark, sf0001, tmp_path):
+    processed = str(tmp_path / "processed")
+    files = 8 * spark.sparkContext.defaultParallelism
+    wb.clean(wb.read_responses(spark, sf0001)).repartition(files).write.parquet(processed)
+    out = jobs.feature_engineering_job(spark, processed, str(tmp_path / "out"))
+    written = [name for name in os.listdir(out) if name.startswith("part-")]
+    assert len(written) >= 3 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(out).count() == spark.read.parquet(processed).count()
+
+
 def test_incremental_ingest_matches_brute_force(spark, sf001, tmp_path):
     raw = wb.read_responses(spark, sf001)
     batches = wb.read_batches(spark, sf001)
