@@ -87,3 +87,24 @@ def test_suffixes_sorted_in_portions_give_the_same_repeats(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SORTED_AT_ONCE", 160)
     for x, y in zip(whole, suffix_dedup.repeated_starts(core, left, right, 6), strict=True):
         assert (x == y).all()
+
+
+def test_copies_are_ordered_without_a_search_for_where_they_differ(monkeypatch):
+    rng = random.Random(7)
+    shared = [bytes(rng.choices(b"abc", k=8)) for _ in range(3)]
+    left = [bytes(rng.choices(b"abc", k=8)) for _ in range(60)]
+    right = [rng.choice(shared) for _ in left]
+    searched, search = [], suffix_dedup.common_extension
+
+    def counted(prefix, a, b, limit):
+        agree = search(prefix, a, b, limit)
+        searched.extend(agree < limit)
+        return agree
+
+    monkeypatch.setattr(suffix_dedup, "common_extension", counted)
+    far, close = suffix_dedup.repeated_starts(np.zeros(60, np.int64), left, right, 8)
+    whole = [[x[8 - back :] + y[: 8 - back] for back in range(9)] for x, y in zip(left, right, strict=True)]
+    twice = [[b for b in range(9) if sum(other[b] == own[b] for other in whole) > 1] for own in whole]
+    assert far.tolist() == [max(b, default=-1) for b in twice]
+    assert close.tolist() == [min(b, default=-1) for b in twice]
+    assert searched and all(searched)
