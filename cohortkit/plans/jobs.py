Feature table in folders: indicator columns are added after rows are moved

Symptom: wellbeing_run_from_csv spills to disk while it writes the feature table with one folder per city and age group.
Evidence: over 0.08 GB, one stage spilled 53 MB and its largest sort took 461 MB; it shuffled and sorted rows with all indicator columns, which are most of the table.
Fix: partitioned_sink can take a function that appends columns just before the write. Rows are dealt out and sorted while narrow, in the order the writer needs, so it does not sort the wide rows again.
Effect: at 1 GB of input CPU 1447 -> 1388 s, shuffle 2.55 -> 1.58 GB, spill 1.28 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 889 -> 369 MB; at 6 GB of input CPU 6640 -> 5869 s, shuffle 15.35 -> 9.67 GB, spill 10.82 -> 0.64 GB, read 28.20 -> 28.19 GB, longest task 143 -> 86 s, peak JVM execution memory of a task 1023 -> 906 MB; with hot keys, at 1 GB of input CPU 1504 -> 1237 s, shuffle 2.55 -> 1.58 GB, spill 1.28 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 889 -> 369 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions import quoted
-from cohortkit.operators import cleaning, joins, profiling, stats
+from cohortkit.operators import cleaning, features, joins, profiling, stats
 from cohortkit.plans import wellbeing as wb
 from cohortkit.runtime import even_tasks
 from cohortkit.sources import table_path, write_table
@@ -157,7 +157,10 @@ def feature_engineering_job(
     clean = spark.read.parquet(processed_path)
     out = os.path.join(output_root, FEATURES)
     if partition_by:
-        partitioned_sink(wb.featurize(clean), out, partition_by)
+        # Indicators are most of the table and follow from the row itself, so rows get them once they are in place.
+        categories = features.fit_categories(clean, wb.ENCODED)
+        narrow = wb.featurize(clean, {name: [] for name in wb.ENCODED})
+        partitioned_sink(narrow, out, partition_by, widen=lambda rows: wb.add_indicators(rows, categories))
     else:
         with even_tasks(spark):
             write_table(wb.featurize(clean), out)
@@ -360,6 +363,7 @@ def partitioned_sink(
     partition_by: list[str],
     rows_per_file: int = 1_000_000,
     spread_by: str | None = None,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Write ``df`` as Parquet with one folder per value combination of ``partition_by``.
 
@@ -368,6 +372,9 @@ def partitioned_sink(
     hash of ``spread_by`` (or of the whole row). A value holding a large
     share of the rows is written by many tasks, a small one by one task into
     one file. Readers filtering on the partition columns prune to their folders.
+
+    ``widen`` appends columns to the rows just before they are written, so that
+    these columns are neither shuffled nor sorted.
     """
     keys = [F.col(c) for c in partition_by]
     sizes = df.groupBy(*keys).agg(
@@ -382,6 +389,12 @@ def partitioned_sink(
     sized = df.join(sizes, match, "inner")
     salt = F.pmod(F.xxhash64(spread), F.col("_files"))
     clustered = sized.repartition(*keys, salt).select(*[quoted(c) for c in df.columns])
+    if widen:
+        # Empty text and NULL share a folder. Spark takes over this order only if text columns can't be NULL.
+        text = {f.name for f in df.schema.fields if f.name in partition_by and isinstance(f.dataType, T.StringType)}
+        folders = {c: F.coalesce(quoted(c), F.lit("")) if c in text else quoted(c) for c in partition_by}
+        wide = widen(clustered.sortWithinPartitions(*folders.values()))
+        clustered = wide.select(*[folders.get(c, quoted(c)).alias(c) for c in wide.columns])
     return write_table(clustered, path, partition_by=partition_by)
 
 

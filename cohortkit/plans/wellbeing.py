@@ -192,6 +192,11 @@ def high_risk() -> Column:
     return cleaning.all_rules(risk_rules())
 
 
+def add_indicators(df: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
+    """Append the indicator columns of the encoded answers; names that differ only in case are numbered."""
+    return features.one_hot(df, ENCODED, categories=categories, on_collision="number")
+
+
 def featurize(df: DataFrame, categories: dict[str, list[str]] | None = None) -> DataFrame:
     """Feature table of a clean table: bands, stress index, scaled measures and indicators.
 
@@ -202,4 +207,4 @@ def featurize(df: DataFrame, categories: dict[str, list[str]] | None = None) ->
         categories = features.fit_categories(df, ENCODED)
     derived = with_features(df)
     scaled = features.min_max_scale(derived, MEASURES)
-    return features.one_hot(scaled, ENCODED, categories=categories, on_collision="number")
+    return add_indicators(scaled, categories)

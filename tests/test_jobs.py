@@ -142,6 +142,41 @@ def test_partitioned_sink_prunes_to_one_partition(spark, sf0001, tmp_path):
     assert counts.agg(F.sum("rows")).collect()[0][0] == table.count()
 
 
+def test_partitioned_features_equal_the_plain_feature_table(spark, sf0001, tmp_path):
+    rows = wb.clean(wb.read_responses(spark, sf0001)).limit(300)
+    # Made up for the test: cities that are NULL, empty or differ only in case, and rows that come twice.
+    kind = F.pmod(F.xxhash64("response_id"), F.lit(9))
+    city = F.when(kind == 0, F.lit(None)).when(kind == 1, "").when(kind == 2, "Lorvik").when(kind == 3, "LORVIK")
+    odd = rows.withColumn("city", city.otherwise(F.col("city")))
+    processed = str(tmp_path / "processed")
+    odd.unionByName(odd.limit(40)).write.parquet(processed)
+    plain = spark.read.parquet(jobs.feature_engineering_job(spark, processed, str(tmp_path / "plain")))
+    parts = jobs.feature_engineering_job(spark, processed, str(tmp_path / "parts"), ["city", "age_group"])
+    # Empty text and NULL share a folder and are read as NULL.
+    expected = plain.withColumn("city", F.nullif("city", F.lit("")))
+    assert_same_rows(spark_rows(jobs.read_partitioned(spark, parts, plain.schema).select(*plain.columns)), spark_rows(expected))
+    assert plain.where("city is null").count() and plain.where("city = ''").count()
+
+
+def test_indicators_are_added_after_rows_are_dealt_and_sorted(spark, sf0001, tmp_path, monkeypatch):
+    processed, written, write = str(tmp_path / "processed"), [], jobs.write_table
+    wb.clean(wb.read_responses(spark, sf0001)).write.parquet(processed)
+    monkeypatch.setattr(jobs, "write_table", lambda df, *args, **kwargs: written.append(df) or write(df, *args, **kwargs))
+    jobs.feature_engineering_job(spark, processed, str(tmp_path / "out"), ["city", "age_group"])
+    plan = written[-1]._jdf.queryExecution().optimizedPlan()
+    indicators = lambda node: sum(node.output().apply(i).name().startswith("city_") for i in range(node.output().size()))
+    assert "Sort [" in plan.toString()
+    sort = plan
+    while sort.nodeName() != "Sort":
+        sort = sort.children().apply(0)
+    assert indicators(plan) > 10 and indicators(sort) == 0
+    assert "RepartitionByExpression" in sort.toString()
+    # The writer sorts once more, over whole rows, unless they come ordered by text that can't be NULL.
+    order = [plan.outputOrdering().apply(i).child() for i in range(plan.outputOrdering().size())]
+    assert [column.name() for column in order] == ["city", "age_group"]
+    assert not any(column.nullable() for column in order)
+
+
 def test_ingest_profiles_equal_direct_profiles(spark, sf0001, tmp_path):
     from cohortkit.operators import profiling
 
